@@ -32,8 +32,8 @@ def parse_point(text: Column | str) -> Column:
     """
     c = as_col(text)
     return F.when(c.rlike(POINT_PATTERN), F.struct(
-        F.regexp_extract(c, POINT_PATTERN, 1).cast("double").alias("lon"),
-        F.regexp_extract(c, POINT_PATTERN, 2).cast("double").alias("lat")))
+        F.regexp_extract(c, POINT_PATTERN, 1).try_cast("double").alias("lon"),
+        F.regexp_extract(c, POINT_PATTERN, 2).try_cast("double").alias("lat")))
 
 
 def valid_point(point: Column | str) -> Column:
@@ -59,8 +59,8 @@ def parse_ring(wkt: Column | str) -> Column:
     c = as_col(wkt)
     parts = F.split(F.regexp_extract(c, POLYGON_PATTERN, 1), ",")
     vertices = F.transform(parts, lambda p: F.when(p.rlike(VERTEX_PATTERN), F.struct(
-        F.regexp_extract(p, VERTEX_PATTERN, 1).cast("double").alias("x"),
-        F.regexp_extract(p, VERTEX_PATTERN, 2).cast("double").alias("y"))))
+        F.regexp_extract(p, VERTEX_PATTERN, 1).try_cast("double").alias("x"),
+        F.regexp_extract(p, VERTEX_PATTERN, 2).try_cast("double").alias("y"))))
     closed = vertices[0] == F.element_at(vertices, -1)
     ok = (c.rlike(POLYGON_PATTERN)
           & (F.size(vertices) >= 4)

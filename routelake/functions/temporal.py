@@ -20,7 +20,7 @@ TIME_OF_DAY_PATTERN = r"\A(\d{1,2}):(\d{2})\z"
 
 
 def _field(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).cast("int")
+    return F.substring(text, start, length).try_cast("int")
 
 
 def parse_trip_time(text: Column | str) -> Column:
@@ -46,7 +46,7 @@ def to_minute(ts: Column | str) -> Column:
 def time_of_day(ts: Column | str) -> Column:
     """Zero-padded ``HH:mm``; 1,440 buckets."""
     t = as_col(ts)
-    return F.format_string("%02d:%02d", F.hour(t), F.minute(t))
+    return F.when(t.isNotNull(), F.format_string("%02d:%02d", F.hour(t), F.minute(t)))
 
 
 def minute_of_day(ts: Column | str) -> Column:
@@ -91,7 +91,7 @@ def utc_date(ts: Column | str) -> Column:
 def normalize_time_of_day(text: Column | str) -> Column:
     """Staged time-of-day text as ``HH:mm``; NULL unless H:mm or HH:mm with a real clock time."""
     c = F.trim(as_col(text))
-    hour = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 2).cast("int")
+    hour = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 1).try_cast("int")
+    minute = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 2).try_cast("int")
     ok = c.rlike(TIME_OF_DAY_PATTERN) & (hour <= 23) & (minute <= 59)
     return F.when(ok, F.format_string("%02d:%02d", hour, minute))
