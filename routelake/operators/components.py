@@ -5,8 +5,9 @@ and hour). Two nodes link when every index differs by at most ``reach``.
 Links come from an equi-join of each node's neighbour offsets with the node
 table, never from pairing all nodes of a group. Labels then shrink to the
 smallest member by min-label propagation with pointer jumping; every round
-is checkpointed to the shared folder so lineage stays short and a lost
-executor replays one round only.
+is written to the shared folder and read back, so lineage (and the
+planner's size estimates) restart each round and a lost executor replays
+one round only.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from routelake.session import new_run_dir
+
 
 def _same_group(left: DataFrame, right: DataFrame, group: Sequence[str]) -> list[Column]:
     return [left[g].eqNullSafe(right[g]) for g in group]
@@ -34,8 +37,13 @@ def neighbour_links(nodes: DataFrame, group: Sequence[str], coords: Sequence[str
     return probes.join(targets, cond, "left_semi")
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def grid_components(nodes: DataFrame, group: Sequence[str], coords: Sequence[str], reach: int = 1,
-                    max_rounds: int = 200) -> DataFrame:
+                    max_rounds: int = 200, work_dir: str | None = None) -> DataFrame:
     """Label every node with the smallest member of its component.
 
     Returns (group..., node, label), both coordinate structs. ``nodes`` must
@@ -49,11 +57,12 @@ def grid_components(nodes: DataFrame, group: Sequence[str], coords: Sequence[str
         return df.select(*[F.col(g).alias(f"{prefix}{g}") for g in group],
                          F.col("node").alias(node_name), F.col("label").alias(label_name))
 
-    links = (neighbour_links(nodes, group, coords, reach)
-             .select(*[F.col(g).alias(f"k_{g}") for g in group], "u", "v")).checkpoint()
+    work = work_dir or new_run_dir(nodes.sparkSession, "components")
+    links = _materialize(neighbour_links(nodes, group, coords, reach)
+                         .select(*[F.col(g).alias(f"k_{g}") for g in group], "u", "v"), f"{work}/links")
     node = F.struct(*[F.col(c) for c in coords])
-    labels = nodes.select(*group, node.alias("node"), node.alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    labels = _materialize(nodes.select(*group, node.alias("node"), node.alias("label")), f"{work}/round-0")
+    for round_no in range(1, max_rounds + 1):
         # Smallest label among each node's neighbours.
         incoming = renamed(labels, "i_", "i_node", "i_label")
         best = (links.join(incoming, same("k_", "i_") + [F.col("v") == F.col("i_node")])
@@ -68,8 +77,8 @@ def grid_components(nodes: DataFrame, group: Sequence[str], coords: Sequence[str
         mine = renamed(stepped, "s_", "s_node", "s_label")
         jumped = (mine.join(hop, same("s_", "h_") + [F.col("s_label") == F.col("h_node")], "left")
                   .select(*[F.col(f"s_{g}").alias(g) for g in group], F.col("s_node").alias("node"),
-                          F.least("s_label", F.coalesce("h_label", "s_label")).alias("label"))
-                  .checkpoint())
+                          F.least("s_label", F.coalesce("h_label", "s_label")).alias("label")))
+        jumped = _materialize(jumped, f"{work}/round-{round_no}")
         before = renamed(labels, "p_", "p_node", "p_label")
         after = renamed(jumped, "n_", "n_node", "n_label")
         changed = (after.join(before, same("n_", "p_") + [F.col("n_node") == F.col("p_node")])

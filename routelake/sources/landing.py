@@ -33,13 +33,14 @@ def read_landing_csv(spark: SparkSession, path: str, root: str | None = None) ->
 
     The schema is fixed, never inferred: every field stays text, and a file
     whose header names the columns in another order fails the read instead of
-    being misread by position. ``source_file`` is the file path (relative to
+    being misread by position. Dated subfolders are read recursively. ``source_file`` is the file path (relative to
     ``root`` when given) and ``landed_at`` its modification time.
     """
     df = (spark.read.schema(TRIP_CSV)
           .option("header", True)
           .option("enforceSchema", False)
           .option("mode", "PERMISSIVE")
+          .option("recursiveFileLookup", True)
           .csv(path))
     file_path = F.col("_metadata.file_path")
     if root:
