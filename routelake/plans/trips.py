@@ -7,7 +7,7 @@ and NULL keys form their own groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from routelake.functions.spatial import grid_index, parse_point
@@ -59,6 +59,17 @@ def weekly_region_counts(trips: DataFrame, week_key: str = "calendar") -> DataFr
             .agg(F.count("datasource").alias("trips")))
 
 
+def shared_week_count(weekly: DataFrame) -> Column:
+    """Number of distinct (year, week) keys of a per-region weekly table, as a scalar subquery.
+
+    The count reads the weekly sums (never negative, never NULL), so the
+    subquery keeps the same aggregate as the main branch and Spark reuses its
+    shuffle instead of scanning the trips a second time.
+    """
+    per_week = weekly.groupBy("year", "week").agg(F.sum("trips").alias("_t"))
+    return per_week.agg(F.count(F.when(F.col("_t") >= 0, F.lit(1)))).scalar()
+
+
 def region_weekly_avg(trips: DataFrame, week_key: str = "calendar") -> DataFrame:
     """Weekly average trips per region over the weeks seen in any region.
 
@@ -68,7 +79,7 @@ def region_weekly_avg(trips: DataFrame, week_key: str = "calendar") -> DataFrame
     subquery over it.
     """
     weekly = weekly_region_counts(trips, week_key)
-    weeks = weekly.select("year", "week").distinct().agg(F.count(F.lit(1))).scalar()
+    weeks = shared_week_count(weekly)
     return (weekly.groupBy("region").agg(F.sum("trips").alias("total_trips"))
             .select("region", "total_trips",
                     F.try_divide(F.col("total_trips").cast("double"), weeks.cast("double")).alias("avg_trips")))

@@ -37,9 +37,13 @@ def write_routes(routes: DataFrame, path: str) -> None:
     """Write the typed route table, one folder per ``load_date`` and ``batch_id``.
 
     Creates the dataset when absent. Partitions are overwritten dynamically,
-    so writing a batch again replaces only that batch's folder.
+    so writing a batch again replaces only that batch's folder. Rows are
+    rebalanced on the partition columns first: adaptive execution packs small
+    batches into one file each and splits a hot batch over several tasks, so
+    no task writes a file into every folder and none writes a third of a load.
     """
     (routes.select(*ROUTE_FIELDS)
+     .hint("rebalance", "load_date", "batch_id")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date", "batch_id")
