@@ -35,10 +35,11 @@ def top_k_by_count(df: DataFrame, key: str, k: int, count_name: str = "trips") -
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank every row of an already aggregated, small DataFrame (ties share, then skip).
+    """Rank every row of an already aggregated DataFrame (ties share, then skip).
 
-    A global window runs in one task, so callers pass data reduced to one
-    row per group first.
+    A global window runs in one task, so callers pass data reduced to one row
+    per group first: one row per (region, datasource) pair, for example,
+    which grows with the number of regions and sources, never with trips.
     """
     return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
 

@@ -58,11 +58,12 @@ def area_cells(shapes: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
             .withColumn("_cy", F.explode(F.sequence(grid_index("ymin", cell), grid_index("ymax", cell)))))
 
 
-def area_contains(point: Column) -> Column:
-    """Exact containment test against the joined area columns."""
-    return F.when(F.col("kind") == "box",
-                  in_box(point, F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"))
-                  ).otherwise(point_in_ring(point, F.col("ring")))
+def area_contains(point: Column, prefix: str = "") -> Column:
+    """Exact containment test against joined area columns (named ``<prefix>kind`` and so on)."""
+    c = lambda name: F.col(f"{prefix}{name}")
+    return F.when(c("kind") == "box",
+                  in_box(point, c("xmin"), c("ymin"), c("xmax"), c("ymax"))
+                  ).otherwise(point_in_ring(point, c("ring")))
 
 
 def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: float = DEFAULT_CELL,
@@ -71,13 +72,18 @@ def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: floa
 
     A point in several areas appears once per area; a point in none, or with
     a NULL or out-of-range point, does not appear. The area cell table is
-    broadcast after a size check, so a hot cell adds no shuffle skew.
+    broadcast after a size check, so a hot cell adds no shuffle skew. Joined
+    columns carry a private prefix, so the same areas can be matched twice
+    (origin and destination) in one plan.
     """
     p = F.col(point_col)
-    cells = checked_broadcast(area_cells(shapes, cell), max_broadcast_cells)
+    prefix = "_m_"
+    cells = area_cells(shapes, cell)
+    cells = cells.select(*[F.col(c).alias(f"{prefix}{c}") for c in cells.columns])
+    cells = checked_broadcast(cells, max_broadcast_cells)
     keyed = (points
              .withColumn("_px", F.when(valid_point(p), grid_index(p["lon"], cell)))
              .withColumn("_py", F.when(valid_point(p), grid_index(p["lat"], cell))))
-    joined = keyed.join(cells, (keyed["_px"] == cells["_cx"]) & (keyed["_py"] == cells["_cy"]))
-    return (joined.where(area_contains(p))
-            .select(*[keyed[c] for c in points.columns], cells["area_id"]))
+    joined = keyed.join(cells, (F.col("_px") == F.col(f"{prefix}_cx")) & (F.col("_py") == F.col(f"{prefix}_cy")))
+    return (joined.where(area_contains(p, prefix))
+            .select(*[F.col(c) for c in points.columns], F.col(f"{prefix}area_id").alias("area_id")))

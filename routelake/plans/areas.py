@@ -93,3 +93,21 @@ def weekly_bbox_bodies(trips: DataFrame, areas: DataFrame) -> DataFrame:
     empty = F.array().cast("array<struct<week:string,average:bigint>>")
     body = F.to_json(F.struct(F.coalesce("results", empty).alias("results")), {"ignoreNullFields": "false"})
     return boxes.join(lists, "area_id", "left").select("area_id", body.alias("body"))
+
+
+def area_flows(trips: DataFrame, areas: DataFrame) -> DataFrame:
+    """Origin-destination flows between named areas.
+
+    One row per (origin area, destination area) pair with at least one trip
+    whose parsed origin lies in the first and parsed destination in the
+    second (the same area may be both): trips counts them all, sourced_trips
+    those with a datasource. Both ends go through the grid-cell join, so the
+    matrix costs two broadcast joins, not a trip x area x area product.
+    """
+    shapes = area_shapes(areas)
+    with_points = _origins(trips).withColumn("_destination", parse_point("destination_coord"))
+    by_origin = (match_areas(with_points, "_origin", shapes)
+                 .withColumnRenamed("area_id", "origin_area"))
+    both = match_areas(by_origin, "_destination", shapes).withColumnRenamed("area_id", "destination_area")
+    return (both.groupBy("origin_area", "destination_area")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count("datasource").alias("sourced_trips")))

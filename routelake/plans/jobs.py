@@ -64,6 +64,10 @@ def region_sources(spark, data_dir):
     return trip_plans.region_sources(load_trips(spark, data_dir))
 
 
+def region_weekly_avg_by_source(spark, data_dir):
+    return trip_plans.region_weekly_avg_by_source(load_trips(spark, data_dir))
+
+
 def source_activity(spark, data_dir):
     return trip_plans.source_activity(load_trips(spark, data_dir))
 
@@ -225,6 +229,10 @@ def area_source_counts(spark, data_dir):
     return area_plans.area_source_counts(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
+def area_flows(spark, data_dir):
+    return area_plans.area_flows(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
+
+
 def export_weekly_bbox_json(spark, data_dir):
     """Write the per-box response bodies as JSON files; return them as read back."""
     out = new_run_dir(spark, "export_weekly_bbox_json")

@@ -85,6 +85,24 @@ def region_weekly_avg(trips: DataFrame, week_key: str = "calendar") -> DataFrame
                     F.try_divide(F.col("total_trips").cast("double"), weeks.cast("double")).alias("avg_trips")))
 
 
+def region_weekly_avg_by_source(trips: DataFrame) -> DataFrame:
+    """Weekly average trips per region and datasource, over the weeks seen anywhere.
+
+    Same divisor as :func:`region_weekly_avg` (distinct calendar-year and ISO
+    week keys over all trips, a missing time adding one), so the averages of
+    a region's sources add up to the region's average once NULL sources are
+    included as their own group.
+    """
+    timed = with_time(trips)
+    weekly = timed.groupBy("region", calendar_year(TS).alias("year"), iso_week(TS).alias("week"),
+                           "datasource").agg(F.count(F.lit(1)).alias("trips"))
+    weeks = weekly.groupBy("year", "week").agg(F.sum("trips").alias("_t"))
+    divisor = weeks.agg(F.count(F.when(F.col("_t") >= 0, F.lit(1)))).scalar()
+    return (weekly.groupBy("region", "datasource").agg(F.sum("trips").alias("total_trips"))
+            .select("region", "datasource", "total_trips",
+                    F.try_divide(F.col("total_trips").cast("double"), divisor.cast("double")).alias("avg_trips")))
+
+
 def active_weeks(trips: DataFrame) -> DataFrame:
     """Distinct (calendar year, ISO week) pairs with trips; the NULL pair counts once."""
     return count_distinct_tuples(with_time(trips).select(calendar_year(TS).alias("y"), iso_week(TS).alias("w")),
