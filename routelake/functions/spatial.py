@@ -31,9 +31,10 @@ def parse_point(text: Column | str) -> Column:
     give NULL. Values are not range-checked (see :func:`valid_point`).
     """
     c = as_col(text)
-    return F.when(c.rlike(POINT_PATTERN), F.struct(
-        F.regexp_extract(c, POINT_PATTERN, 1).try_cast("double").alias("lon"),
-        F.regexp_extract(c, POINT_PATTERN, 2).try_cast("double").alias("lat")))
+    # A number group is never empty, so an empty first group means no match.
+    lon = F.regexp_extract(c, POINT_PATTERN, 1)
+    lat = F.regexp_extract(c, POINT_PATTERN, 2)
+    return F.when(lon != "", F.struct(lon.try_cast("double").alias("lon"), lat.try_cast("double").alias("lat")))
 
 
 def valid_point(point: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from routelake.functions.temporal import normalize_time_of_day, utc_date, week_start
 from routelake.operators.merge import apply_changes, change_conflicts, rows_since
-from routelake.operators.quality import staging_rules
+from routelake.operators.quality import staging_checks, staging_rules
 from routelake.operators.spatial_join import area_shapes, match_areas
 
 ROUTE_KEY = ["region", "origin", "destination", "time_of_day"]
@@ -67,7 +67,7 @@ def staging_batch_report(staged: DataFrame) -> DataFrame:
     ok_all = F.lit(True)
     for _, ok in rules:
         ok_all = ok_all & F.coalesce(ok, F.lit(False))
-    return staged.groupBy("batch_id").agg(
+    return staging_checks(staged).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(ok_all).alias("valid"),
         *[F.count_if(~F.coalesce(ok, F.lit(False))).alias(name) for name, ok in rules])
 

@@ -178,9 +178,9 @@ def landing_file_report(spark, data_dir):
 
 def quarantine_trips(spark, data_dir):
     """Write valid trips and the quarantine; return the quarantine as written."""
-    from routelake.operators.quality import split_valid, trip_rules
+    from routelake.operators.quality import split_trips
     out = new_run_dir(spark, "quarantine_trips")
-    valid, rejected = split_valid(load_trips(spark, data_dir), trip_rules())
+    valid, rejected = split_trips(load_trips(spark, data_dir))
     valid.write.mode("overwrite").parquet(f"{out}/valid")
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")

@@ -17,7 +17,7 @@ from routelake.functions.temporal import (calendar_year, hour_of_day, iso_week,
 from routelake.functions.text import normalize_label
 from routelake.operators.components import grid_components
 from routelake.operators.quality import (TRIP_RULE_NAMES, failed_rules, require_rows,
-                                         split_valid, trip_rules)
+                                         split_trips, trip_checks, trip_rules)
 from routelake.operators.relational import (count_distinct_tuples, preview, rank_all,
                                             top_k_by_count, top_n_per_group, top_with_ties)
 from routelake.operators.sketches import frequent_items
@@ -322,13 +322,13 @@ def busiest_routes_per_region(trips: DataFrame, n: int = 3) -> DataFrame:
 
 def quarantine_trips(trips: DataFrame) -> DataFrame:
     """Trips failing validation, unchanged, with every failed rule name in rule order."""
-    return split_valid(trips, trip_rules())[1]
+    return split_trips(trips)[1]
 
 
 def quarantine_reason_counts(trips: DataFrame) -> DataFrame:
     """Trips failing each rule; all rules always listed."""
     rules = trip_rules()
-    counts = trips.agg(*[F.count_if(~F.coalesce(ok, F.lit(False))).alias(name) for name, ok in rules])
+    counts = trip_checks(trips).agg(*[F.count_if(~F.coalesce(ok, F.lit(False))).alias(name) for name, ok in rules])
     pairs = ", ".join(f"'{name}', `{name}`" for name in TRIP_RULE_NAMES)
     return counts.select(F.expr(f"stack({len(rules)}, {pairs}) as (reason, rows)"))
 
@@ -336,7 +336,7 @@ def quarantine_reason_counts(trips: DataFrame) -> DataFrame:
 def require_valid_trips(trips: DataFrame) -> DataFrame:
     """One row with the number of valid trips; computing it raises when there are none."""
     passes = F.size(failed_rules(trip_rules())) == 0
-    return require_rows(trips, passes, "valid_rows", "no valid trips: refusing to load gold")
+    return require_rows(trip_checks(trips), passes, "valid_rows", "no valid trips: refusing to load gold")
 
 
 def preview_trips(trips: DataFrame, n: int = 10) -> DataFrame:
@@ -369,10 +369,12 @@ def landing_file_report(landing: DataFrame) -> DataFrame:
     Identical lines are folded first (map-side), then per delivery, then per
     file, so no stage sees more than one row per distinct line.
     """
-    ts = parse_trip_time("datetime")
-    bad_point = parse_point("origin_coord").isNull() | parse_point("destination_coord").isNull()
-    lines = landing.groupBy(*LANDING_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
-    deliveries = (lines.withColumn("_ts", ts).groupBy("source_file", "landed_at").agg(
+    lines = (landing.groupBy(*LANDING_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+             .withColumn("_ts", parse_trip_time("datetime"))
+             .withColumn("_bad_point", parse_point("origin_coord").isNull()
+                         | parse_point("destination_coord").isNull()))
+    bad_point = F.col("_bad_point")
+    deliveries = (lines.groupBy("source_file", "landed_at").agg(
         F.sum("_copies").alias("lines"),
         F.count(F.lit(1)).alias("_distinct"),
         F.sum(F.when(F.col("_ts").isNull(), F.col("_copies")).otherwise(0)).alias("bad_time_lines"),
