@@ -16,6 +16,8 @@ from routelake.functions.spatial import grid_index, in_box, parse_ring, point_in
 from routelake.operators.relational import checked_broadcast
 
 DEFAULT_CELL = 0.25
+# Cell index of points without a usable position; far outside any cell of a valid area.
+NO_CELL = -(2 ** 62)
 MAX_BROADCAST_CELLS = 5_000_000
 
 
@@ -81,9 +83,14 @@ def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: floa
     cells = area_cells(shapes, cell)
     cells = cells.select(*[F.col(c).alias(f"{prefix}{c}") for c in cells.columns])
     cells = checked_broadcast(cells, max_broadcast_cells)
+    # Cell keys are never NULL (a point without a usable position gets a cell no
+    # area covers), so the planner infers no not-null filter on them. Such a
+    # filter would be pushed below the projection that parses the point and
+    # re-run the parse for every reference.
+    usable = valid_point(p)
     keyed = (points
-             .withColumn("_px", F.when(valid_point(p), grid_index(p["lon"], cell)))
-             .withColumn("_py", F.when(valid_point(p), grid_index(p["lat"], cell))))
+             .withColumn("_px", F.coalesce(F.when(usable, grid_index(p["lon"], cell)), F.lit(NO_CELL)))
+             .withColumn("_py", F.coalesce(F.when(usable, grid_index(p["lat"], cell)), F.lit(NO_CELL))))
     joined = keyed.join(cells, (F.col("_px") == F.col(f"{prefix}_cx")) & (F.col("_py") == F.col(f"{prefix}_cy")))
     return (joined.where(area_contains(p, prefix))
             .select(*[F.col(c) for c in points.columns], F.col(f"{prefix}area_id").alias("area_id")))
