@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from routelake.functions import (calendar_year, grid_index, in_box, iso_week, iso_year,

@@ -5,8 +5,6 @@ import math
 import random
 from collections import Counter
 
-import pytest
-from pyspark.sql import functions as F
 
 from routelake.operators.components import grid_components
 from routelake.operators.merge import apply_changes, change_versions, rows_since

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from routelake.plans import areas as area_plans
 from routelake.plans import trips as T
