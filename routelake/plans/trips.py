@@ -18,13 +18,16 @@ from routelake.functions.text import normalize_label
 from routelake.operators.components import grid_components
 from routelake.operators.quality import (TRIP_RULE_NAMES, failed_rules, require_rows,
                                          split_trips, trip_checks, trip_rules)
-from routelake.operators.relational import (count_distinct_tuples, preview, rank_all,
-                                            top_k_by_count, top_n_per_group, top_with_ties)
+from routelake.operators.relational import (checked_broadcast, count_distinct_tuples, preview,
+                                            rank_all, top_k_by_count, top_n_per_group, top_with_ties)
 from routelake.operators.sketches import frequent_items
 from routelake.schemas import LANDING_FIELDS
 
 TS = "_ts"
 
+# Bound on distinct regions below which a per-region key list is broadcast.
+MAX_REGIONS = 1_000_000
+
 
 def with_time(trips: DataFrame) -> DataFrame:
     """Trips with their wall-clock time in ``_ts``: parsed from text, or taken as typed (bronze, silver)."""
@@ -285,11 +288,28 @@ def source_label_variants(trips: DataFrame) -> DataFrame:
     return label_variants(trips, "datasource")
 
 
-def approx_distinct_routes(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct (origin, destination) texts per region."""
+def approx_distinct_routes(trips: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Distinct (origin, destination) texts per region: HyperLogLog++ where large, exact where small.
+
+    HyperLogLog++ keeps the relative error near ``rsd`` on large groups, but on
+    a group of a dozen routes a single register collision is already a 9%
+    miss. Regions whose estimate is below ``exact_below`` are therefore
+    counted exactly in a second pass; that pass shuffles at most about
+    ``exact_below`` distinct routes per small region, so its cost does not
+    grow with the data.
+    """
     route = F.when(F.col("origin_coord").isNotNull() & F.col("destination_coord").isNotNull(),
                    F.struct("origin_coord", "destination_coord"))
-    return trips.groupBy("region").agg(F.approx_count_distinct(route, rsd).cast("double").alias("approx_routes"))
+    estimated = trips.groupBy("region").agg(F.approx_count_distinct(route, rsd).alias("_approx"))
+    small = checked_broadcast(estimated.where(F.col("_approx") < exact_below)
+                              .select(F.col("region").alias("_small")), MAX_REGIONS)
+    exact = (trips.where(route.isNotNull())
+             .join(small, F.col("region").eqNullSafe(F.col("_small")), "left_semi")
+             .select("region", "origin_coord", "destination_coord").distinct()
+             .groupBy(F.col("region").alias("_exact_region")).agg(F.count(F.lit(1)).alias("_exact")))
+    joined = estimated.join(exact, F.col("region").eqNullSafe(F.col("_exact_region")), "left")
+    value = F.when(F.col("_approx") < exact_below, F.coalesce("_exact", "_approx")).otherwise(F.col("_approx"))
+    return joined.select("region", value.cast("double").alias("approx_routes"))
 
 
 def approx_departure_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
