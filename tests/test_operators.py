@@ -41,11 +41,15 @@ def test_approx_distinct_routes_within_five_percent(spark):
     rnd = random.Random(2)
     rows = [("A", f"POINT ({rnd.randint(0, 3000)} 1)", "POINT (2 2)", None, "s") for _ in range(20000)]
     rows += [("B", None, "POINT (2 2)", None, "s")]
+    rows += [("C", f"POINT ({i} 1)", "POINT (2 2)", None, "s") for i in range(11)] * 2
+    rows += [(None, f"POINT ({i} 1)", "POINT (2 2)", None, "s") for i in range(3)]
     df = _trips(spark, rows)
     exact = len({r[1] for r in rows if r[0] == "A"})
     got = {r.region: r.approx_routes for r in T.approx_distinct_routes(df).collect()}
     assert abs(got["A"] - exact) <= 0.05 * exact
     assert got["B"] == 0
+    # Small groups are counted exactly.
+    assert got["C"] == 11 and got[None] == 3
 
 
 def test_departure_quantiles_rank_within_one_percent(spark):
