@@ -94,3 +94,32 @@ def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: floa
     joined = keyed.join(cells, (F.col("_px") == F.col(f"{prefix}_cx")) & (F.col("_py") == F.col(f"{prefix}_cy")))
     return (joined.where(area_contains(p, prefix))
             .select(*[F.col(c) for c in points.columns], F.col(f"{prefix}area_id").alias("area_id")))
+
+
+AREAS_SCHEMA = ("area_id bigint, name string, kind string, xmin double, ymin double, "
+                "xmax double, ymax double, polygon_wkt string")
+
+
+def areas_frame(spark, boxes: dict | None = None, polygons: dict | None = None) -> DataFrame:
+    """An areas table from literal definitions, for questions about one box or polygon.
+
+    ``boxes`` maps an id to ``(xmin, ymin, xmax, ymax)``; ``polygons`` maps an id
+    to one-ring WKT. The result feeds every area question like a stored
+    ``areas`` table.
+    """
+    rows = [(int(i), f"box_{i}", "box", *map(float, b), None) for i, b in (boxes or {}).items()]
+    rows += [(int(i), f"polygon_{i}", "polygon", None, None, None, None, wkt) for i, wkt in (polygons or {}).items()]
+    return spark.createDataFrame(rows, AREAS_SCHEMA)
+
+
+def within_box(df: DataFrame, point_col: str, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
+    """Rows whose point lies in a literal box, boundary included."""
+    return df.where(F.coalesce(in_box(F.col(point_col), F.lit(xmin), F.lit(ymin), F.lit(xmax), F.lit(ymax)),
+                               F.lit(False)))
+
+
+def within_polygon(df: DataFrame, point_col: str, wkt: str) -> DataFrame:
+    """Rows whose point lies strictly inside a literal one-ring polygon; an invalid ring keeps nothing."""
+    ring = parse_ring(F.lit(wkt))
+    inside = F.when(ring.isNotNull() & F.col(point_col).isNotNull(), point_in_ring(F.col(point_col), ring))
+    return df.where(F.coalesce(inside, F.lit(False)))

@@ -156,6 +156,10 @@ def busiest_routes_per_region(spark, data_dir):
     return trip_plans.busiest_routes_per_region(load_trips(spark, data_dir), n=3)
 
 
+def source_quality_report(spark, data_dir):
+    return trip_plans.source_quality_report(load_trips(spark, data_dir))
+
+
 def quarantine_reason_counts(spark, data_dir):
     return trip_plans.quarantine_reason_counts(load_trips(spark, data_dir))
 

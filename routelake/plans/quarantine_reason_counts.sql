@@ -10,7 +10,7 @@ WITH firsts AS (
 ), checked AS (
   SELECT region, origin_coord, destination_coord, datetime, datasource, source_file, landed_at,
          region IS NULL AS region_missing, NOT coalesce(o.lon BETWEEN -180 AND 180 AND o.lat BETWEEN -90 AND 90, false) AS origin_invalid,
-         NOT coalesce(d.lon BETWEEN -180 AND 180 AND d.lat BETWEEN -90 AND 90, false) AS destination_invalid, ts IS NULL AS datetime_invalid
+         NOT coalesce(d.lon BETWEEN -180 AND 180 AND d.lat BETWEEN -90 AND 90, false) AS destination_invalid, ts IS NULL AS datetime_invalid, ts
   FROM pts
 )
 SELECT 'region_missing' AS reason, count(*) FILTER (WHERE region_missing) AS rows FROM checked

@@ -345,6 +345,26 @@ def quarantine_trips(trips: DataFrame) -> DataFrame:
     return split_trips(trips)[1]
 
 
+def source_quality_report(trips: DataFrame, on_time_days: int = 1) -> DataFrame:
+    """Data quality per reporting source: which app or fleet sends unusable or late trips.
+
+    One row per datasource text (NULL a group): trips, rows failing each
+    validation rule, valid trips, and dated trips that arrived more than
+    ``on_time_days`` after the trip date.
+    """
+    checked = trip_checks(trips).withColumn(
+        "_lag", F.datediff(utc_date("landed_at"), trip_date(F.col("_chk_time"))))
+    rules = trip_rules()
+    passes = F.lit(True)
+    for _, ok in rules:
+        passes = passes & F.coalesce(ok, F.lit(False))
+    return checked.groupBy("datasource").agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.count_if(~F.coalesce(ok, F.lit(False))).alias(name) for name, ok in rules],
+        F.count_if(passes).alias("valid"),
+        F.count_if(F.col("_lag") > on_time_days).alias("late"))
+
+
 def quarantine_reason_counts(trips: DataFrame) -> DataFrame:
     """Trips failing each rule; all rules always listed."""
     rules = trip_rules()

@@ -167,3 +167,30 @@ def test_week_over_week_needs_the_adjacent_week(spark):
                           ["2024-01-01 10:00:00", "2024-01-08 10:00:00", "2024-01-09 10:00:00", "2024-01-22 10:00:00"]])
     got = {r.week_start: (r.trips, r.prev_trips, r.change) for r in T.region_week_over_week(df).collect()}
     assert got == {dt.date(2024, 1, 1): (1, 0, 1), dt.date(2024, 1, 8): (2, 1, 1), dt.date(2024, 1, 22): (1, 0, 1)}
+
+
+def test_literal_areas_and_filters(spark):
+    from routelake.operators.spatial_join import areas_frame, within_box, within_polygon
+    df = trips_df(spark, [("A", "POINT (0 0)", "q", "2024-01-01 00:00:00", "s"),
+                          ("A", "POINT (1 1)", "q", "2024-01-01 00:00:00", "s"),
+                          ("A", "POINT (5 5)", "q", "2024-01-01 00:00:00", "s"),
+                          ("A", "bad", "q", "2024-01-01 00:00:00", "s")])
+    areas = areas_frame(spark, boxes={1: (0, 0, 2, 2)}, polygons={2: "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"})
+    counts = {r.area_id: r.trips for r in area_plans.area_trip_counts(df, areas).collect()}
+    assert counts == {1: 2, 2: 1}
+    from routelake.functions.spatial import parse_point
+    points = df.withColumn("p", parse_point("origin_coord"))
+    assert within_box(points, "p", 0, 0, 2, 2).count() == 2
+    assert within_polygon(points, "p", "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))").count() == 1
+    assert within_polygon(points, "p", "POLYGON ((0 0, 2 0, 2 2))").count() == 0
+
+
+def test_source_quality_report_counts_each_rule(spark):
+    late = LANDED + dt.timedelta(days=5)
+    df = spark.createDataFrame([
+        ("A", "POINT (1 1)", "POINT (2 2)", "2024-01-01 00:00:00", "x", "f", LANDED),
+        (None, "bad", "POINT (2 2)", "n/a", "x", "f", LANDED),
+        ("A", "POINT (1 1)", "POINT (2 2)", "2023-12-20 00:00:00", "y", "g", late),
+    ], LANDING)
+    got = {r.datasource: tuple(r)[1:] for r in T.source_quality_report(df).collect()}
+    assert got == {"x": (2, 1, 1, 0, 1, 1, 0), "y": (1, 0, 0, 0, 0, 1, 1)}
