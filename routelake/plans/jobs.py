@@ -16,7 +16,7 @@ from routelake.plans import areas as area_plans
 from routelake.plans import dataflow, gold
 from routelake.plans import trips as trip_plans
 from routelake.schemas import LANDING_FIELDS, ROUTES
-from routelake.session import new_run_dir
+from routelake.session import cut_lineage, new_run_dir
 from routelake.sources.landing import load_trips, read_landing, table_path
 from routelake.sources.layers import (export_json, read_routes, register_views, write_clustered,
                                       write_routes)
@@ -202,7 +202,7 @@ def similar_trip_clusters(spark, data_dir, k: int = 48):
              .withColumn("_o", parse_point("origin_coord"))
              .withColumn("_d", parse_point("destination_coord"))
              .withColumn("_m", minute_of_day(parse_trip_time("datetime"))))
-    features = with_trip_features(trips, "_o", "_d", "_m").checkpoint()
+    features = cut_lineage(with_trip_features(trips, "_o", "_d", "_m"))
     model = fit_trip_clusters(features, k)
     return assign_clusters(features, model).select(*LANDING_FIELDS, F.col("cluster").cast("int"))
 

@@ -22,6 +22,7 @@ from routelake.operators.relational import (checked_broadcast, count_distinct_tu
                                             rank_all, top_k_by_count, top_n_per_group, top_with_ties)
 from routelake.operators.sketches import frequent_items
 from routelake.schemas import LANDING_FIELDS
+from routelake.session import cut_lineage
 
 TS = "_ts"
 
@@ -198,7 +199,8 @@ def similar_route_components(trips: DataFrame, cell: float = 0.25) -> DataFrame:
         "region", hour_of_day(TS).alias("hour"),
         grid_index(F.col("_o")["lon"], cell).alias("ox"), grid_index(F.col("_o")["lat"], cell).alias("oy"),
         grid_index(F.col("_d")["lon"], cell).alias("dx"), grid_index(F.col("_d")["lat"], cell).alias("dy"))
-        .agg(F.count(F.lit(1)).alias("trips"))).checkpoint()
+        .agg(F.count(F.lit(1)).alias("trips")))
+    nodes = cut_lineage(nodes)
     group, coords = ["region", "hour"], ["ox", "oy", "dx", "dy"]
     labels = grid_components(nodes.select(*group, *coords), group, coords)
     keyed = nodes.select(*[F.col(g).alias(f"m_{g}") for g in group], F.struct(*coords).alias("m_node"), "trips")

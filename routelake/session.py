@@ -53,6 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` into the shared folder (never a machine-local one)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/routelake/{job}-{uuid.uuid4().hex[:12]}"
