@@ -87,6 +87,17 @@ def test_daily_load_is_safe_to_rerun(spark, scratch):
     third = dataflow.run_daily_load(spark, more, root).collect()
     assert len(third) == 3
     assert spark.read.parquet(f"{root}/gold/quarantine").count() == 1
+    # A batch whose groups are all invalid is quarantined once; later runs treat it as done.
+    bad = more.unionByName(landing(spark, [line(None, "f4", LANDED + dt.timedelta(days=2)),
+                                           line("D", "f5", LANDED + dt.timedelta(days=2))]))
+    assert len(dataflow.run_daily_load(spark, bad, root).collect()) == 4
+    assert len(dataflow.run_daily_load(spark, bad, root).collect()) == 4
+    assert spark.read.parquet(f"{root}/gold/quarantine").count() == 2
+    # A run whose only new batch is all invalid fails once, then the batch counts as handled.
+    worse = bad.unionByName(landing(spark, [line(None, "f6", LANDED + dt.timedelta(days=3))]))
+    with pytest.raises(ValueError):
+        dataflow.run_daily_load(spark, worse, root)
+    assert len(dataflow.run_daily_load(spark, worse, root).collect()) == 4
 
 
 def _routes(spark, batch, n, load_date=dt.date(2024, 1, 1)):
