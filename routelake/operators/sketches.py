@@ -48,11 +48,12 @@ def _summarize(keys: Sequence[str], k: int):
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], support: float, error: float,
-                   count_name: str = "count") -> DataFrame:
+                   count_name: str = "count", total=None) -> DataFrame:
     """Items (distinct ``keys`` tuples) carrying at least ``support`` of all rows, approximately counted.
 
     The estimate lies in [f - error * N, f]. Rows whose keys hold NULL are
-    counted as their own items.
+    counted as their own items. ``total`` (a Column) replaces N, the row count
+    of ``df``, when shares are of a larger population.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
@@ -61,5 +62,6 @@ def frequent_items(df: DataFrame, keys: Sequence[str], support: float, error: fl
     schema = T.StructType(key_fields + [T.StructField("_count", T.LongType())])
     summaries = df.select(*keys).mapInPandas(_summarize(keys, k), schema)
     merged = summaries.groupBy(*keys).agg(F.sum("_count").alias(count_name))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    if total is None:
+        total = df.agg(F.count(F.lit(1))).scalar()
     return merged.where(F.col(count_name) >= F.lit(support - error) * total)

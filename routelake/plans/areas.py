@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from routelake.functions.spatial import parse_point
 from routelake.functions.temporal import parse_trip_time, week_start
-from routelake.operators.spatial_join import DEFAULT_CELL, area_shapes, match_areas
+from routelake.operators.spatial_join import (DEFAULT_CELL, area_shapes, match_areas, within_box,
+                                              within_polygon)
 from routelake.schemas import LANDING_FIELDS
 
 
@@ -111,3 +112,27 @@ def area_flows(trips: DataFrame, areas: DataFrame) -> DataFrame:
     both = match_areas(by_origin, "_destination", shapes).withColumnRenamed("area_id", "destination_area")
     return (both.groupBy("origin_area", "destination_area")
             .agg(F.count(F.lit(1)).alias("trips"), F.count("datasource").alias("sourced_trips")))
+
+
+def weekly_avg_in(trips: DataFrame, bbox: tuple | None = None, polygon: str | None = None,
+                  region: str | None = None) -> DataFrame:
+    """One weekly average for exactly one area: a literal box, a one-ring polygon or a region name.
+
+    total_trips counts trips with a datasource in the area; weeks counts
+    distinct week starts over all trips, unfiltered (a missing time counting
+    once), so the region form equals the ISO-keyed regional weekly average.
+    """
+    given = [a is not None for a in (bbox, polygon, region)]
+    if sum(given) != 1:
+        raise ValueError("pass exactly one of bbox, polygon or region")
+    weeks = (trips.select(week_start(parse_trip_time("datetime")).alias("w")).distinct()
+             .agg(F.count(F.lit(1))).scalar())
+    if region is not None:
+        inside = trips.where(F.col("region") == F.lit(region))
+    else:
+        points = _origins(trips)
+        inside = (within_box(points, "_origin", *bbox) if bbox is not None
+                  else within_polygon(points, "_origin", polygon))
+    return (inside.agg(F.count("datasource").alias("total_trips"))
+            .select("total_trips", weeks.alias("weeks"),
+                    F.try_divide(F.col("total_trips").cast("double"), weeks.cast("double")).alias("avg_trips")))

@@ -324,10 +324,9 @@ def approx_departure_quantiles(trips: DataFrame, accuracy: int = 10_000) -> Data
 def heavy_hitter_routes(trips: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Raw-text routes carrying at least ``support`` of all trips, counted within ``error * N`` below."""
     routes = trips.where(F.col("origin_coord").isNotNull() & F.col("destination_coord").isNotNull())
-    hits = frequent_items(routes, ["origin_coord", "destination_coord"], support, error, "trips")
     # The share is of all trips, not only of those with both texts.
     total = trips.agg(F.count(F.lit(1))).scalar()
-    return hits.where(F.col("trips") >= F.lit(support - error) * total)
+    return frequent_items(routes, ["origin_coord", "destination_coord"], support, error, "trips", total)
 
 
 def busiest_routes_per_region(trips: DataFrame, n: int = 3) -> DataFrame:

@@ -194,3 +194,27 @@ def test_source_quality_report_counts_each_rule(spark):
     ], LANDING)
     got = {r.datasource: tuple(r)[1:] for r in T.source_quality_report(df).collect()}
     assert got == {"x": (2, 1, 1, 0, 1, 1, 0), "y": (1, 0, 0, 0, 0, 1, 1)}
+
+
+def test_weekly_avg_in_one_literal_area(spark):
+    df = trips_df(spark, [("A", "POINT (1 1)", "q", "2024-01-01 10:00:00", "s"),
+                          ("A", "POINT (2 2)", "q", "2024-01-08 10:00:00", "s"),
+                          ("B", "POINT (0 0)", "q", "2024-01-15 10:00:00", None),
+                          ("B", "POINT (9 9)", "q", "bad", "s")])
+    box = area_plans.weekly_avg_in(df, bbox=(0, 0, 2, 2)).collect()[0]
+    assert (box.total_trips, box.weeks, box.avg_trips) == (2, 4, 0.5)
+    ring = area_plans.weekly_avg_in(df, polygon="POLYGON ((0 0, 3 0, 3 3, 0 3, 0 0))").collect()[0]
+    assert ring.total_trips == 2
+    region = area_plans.weekly_avg_in(df, region="B").collect()[0]
+    assert (region.total_trips, region.weeks) == (1, 4)
+    with pytest.raises(ValueError):
+        area_plans.weekly_avg_in(df)
+
+
+def test_region_form_equals_iso_weekly_average(spark):
+    from routelake.sources.landing import load_trips
+    from tests.conftest import data_dir
+    trips = load_trips(spark, data_dir("sf0.001"))
+    iso = {r.region: r.avg_trips for r in T.region_weekly_avg(trips, week_key="iso").collect()}
+    for region in ("Savmora", "Braino"):
+        assert area_plans.weekly_avg_in(trips, region=region).collect()[0].avg_trips == pytest.approx(iso[region])
