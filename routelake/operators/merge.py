@@ -53,15 +53,11 @@ def apply_changes(target: DataFrame, updates: DataFrame, key: str = "id",
     the same updates again gives the same table.
     """
     updates = updates.select(*target.columns)
-    versions = updates.groupBy(*updates.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = versions.withColumn("_versions", F.count(F.lit(1)).over(_by_key(key)))
-    accepted = per_key.where(F.col("_versions") == 1).select(*target.columns)
-    rejected = per_key.where(F.col("_versions") > 1).select(key).distinct()
-    replaced = checked_broadcast(accepted.select(key), max_broadcast_rows)
+    versions = updates.distinct()
+    counts = change_versions(updates, key)
+    single = counts.where(F.col("versions") == 1).select(key)
+    rejected = counts.where(F.col("versions") > 1).select(key)
+    accepted = versions.join(single, key, "left_semi")
+    replaced = checked_broadcast(single, max_broadcast_rows)
     merged = target.join(replaced, key, "left_anti").unionByName(accepted)
     return merged, rejected
-
-
-def _by_key(key: str):
-    from pyspark.sql import Window
-    return Window.partitionBy(key)
