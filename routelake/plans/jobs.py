@@ -181,13 +181,11 @@ def landing_file_report(spark, data_dir):
 
 
 def quarantine_trips(spark, data_dir):
-    """Write valid trips and the quarantine; return the quarantine as written."""
-    from routelake.operators.quality import split_trips
+    """Write valid trips and the quarantine in one pass; return the quarantine as written."""
+    from routelake.operators.quality import read_checked_trips, write_checked_trips
     out = new_run_dir(spark, "quarantine_trips")
-    valid, rejected = split_trips(load_trips(spark, data_dir))
-    valid.write.mode("overwrite").parquet(f"{out}/valid")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    write_checked_trips(load_trips(spark, data_dir), out)
+    return read_checked_trips(spark, out)[1].select(*LANDING_FIELDS, "reasons")
 
 
 def similar_trip_clusters(spark, data_dir, k: int = 48):

@@ -166,3 +166,12 @@ def test_export_json_writes_one_object_per_row(spark, scratch):
     path = os.path.join(scratch, "json")
     export_json(spark.createDataFrame([(1, '{"results":[]}')], "area_id bigint, body string"), path)
     assert spark.read.json(path).collect()[0].area_id == 1
+
+
+def test_checked_trips_written_in_one_pass(spark, scratch):
+    from routelake.operators.quality import read_checked_trips, write_checked_trips
+    rows = landing(spark, [line("A", "f1"), line(None, "f1"), line("B", "f1", when="n/a")])
+    write_checked_trips(rows, os.path.join(scratch, "checked"))
+    valid, rejected = read_checked_trips(spark, os.path.join(scratch, "checked"))
+    assert [r.region for r in valid.collect()] == ["A"] and "reasons" not in valid.columns
+    assert sorted(r.reasons for r in rejected.collect()) == [["datetime_invalid"], ["region_missing"]]
