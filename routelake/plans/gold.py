@@ -29,12 +29,14 @@ def gold_key_collisions(routes: DataFrame) -> DataFrame:
 
 
 def gold_batch_summary(routes: DataFrame) -> DataFrame:
+    """Per load date and batch of the typed route table: rows, trips and load-time range."""
     return (routes.groupBy("load_date", "batch_id")
             .agg(F.count(F.lit(1)).alias("routes"), F.sum("trips").alias("trips"),
                  F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at")))
 
 
 def gold_weekly_region_trips(routes: DataFrame) -> DataFrame:
+    """Route rows and trips of the typed table per region and load week (Monday)."""
     return (routes.groupBy("region", week_start("load_date").alias("load_week"))
             .agg(F.count(F.lit(1)).alias("routes"), F.sum("trips").alias("trips")))
 
@@ -79,12 +81,15 @@ def time_of_day_forms(staged: DataFrame) -> DataFrame:
 
 
 def conflicting_changes(changes: DataFrame, routes: DataFrame) -> DataFrame:
+    """Correction ids that arrive in two or more different versions, and whether the table holds them."""
     return change_conflicts(changes, routes, "id")
 
 
 def changes_since(changes: DataFrame, routes: DataFrame) -> DataFrame:
+    """Correction rows newer than the typed table's latest load time."""
     return rows_since(changes, routes, "created_at")
 
 
 def merge_changes(routes: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply corrections to the typed table by id: (merged table, ids refused as conflicting)."""
     return apply_changes(routes, changes, "id")

@@ -114,6 +114,7 @@ def active_weeks(trips: DataFrame) -> DataFrame:
 
 
 def region_sources(trips: DataFrame) -> DataFrame:
+    """Distinct (region, datasource) pairs among trips, NULLs kept."""
     return trips.select("region", "datasource").distinct()
 
 
@@ -212,11 +213,13 @@ def similar_route_components(trips: DataFrame, cell: float = 0.25) -> DataFrame:
 
 
 def region_hourly_profile(trips: DataFrame) -> DataFrame:
+    """Trips per region and wall-clock hour of day (trips without a time left out)."""
     return (with_time(trips).where(F.col(TS).isNotNull())
             .groupBy("region", hour_of_day(TS).alias("hour")).agg(F.count(F.lit(1)).alias("trips")))
 
 
 def daily_region_counts(trips: DataFrame) -> DataFrame:
+    """Trips per region and calendar day of the trip (trips without a time left out)."""
     return (with_time(trips).where(F.col(TS).isNotNull())
             .groupBy("region", trip_date(TS).alias("day")).agg(F.count(F.lit(1)).alias("trips")))
 
@@ -245,11 +248,13 @@ def region_week_over_week(trips: DataFrame) -> DataFrame:
 
 
 def region_weekly_distinct_sources(trips: DataFrame) -> DataFrame:
+    """Distinct non-NULL datasource texts per region and week start."""
     return (_weekly(trips).groupBy("region", "week_start")
             .agg(F.countDistinct("datasource").alias("sources")))
 
 
 def region_time_span(trips: DataFrame) -> DataFrame:
+    """Per region: trips, trips without a usable time, and the first and last trip time."""
     return (with_time(trips).groupBy("region")
             .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col(TS).isNull()).alias("undated"),
                  F.min(TS).alias("first_trip"), F.max(TS).alias("last_trip")))
@@ -283,10 +288,12 @@ def label_variants(trips: DataFrame, col: str) -> DataFrame:
 
 
 def region_name_variants(trips: DataFrame) -> DataFrame:
+    """Region spellings that differ from another only by case or outer white space."""
     return label_variants(trips, "region")
 
 
 def source_label_variants(trips: DataFrame) -> DataFrame:
+    """Datasource spellings that differ from another only by case or outer white space."""
     return label_variants(trips, "datasource")
 
 
