@@ -36,187 +36,187 @@ def _routes(spark: SparkSession, data_dir: str, name: str = "route_store") -> Da
 
 # Trip questions ----------------------------------------------------------------
 
-def route_counts(spark, data_dir):
+def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per region, raw origin and destination text and minute of day."""
     return trip_plans.route_counts(load_trips(spark, data_dir))
 
 
-def weekly_region_counts(spark, data_dir):
+def weekly_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with a datasource per region and (year, ISO week); calendar year by default."""
     return trip_plans.weekly_region_counts(load_trips(spark, data_dir))
 
 
-def region_weekly_avg(spark, data_dir):
+def region_weekly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly average trips per region over the weeks seen in any region."""
     return trip_plans.region_weekly_avg(load_trips(spark, data_dir))
 
 
-def region_weekly_avg_iso(spark, data_dir):
+def region_weekly_avg_iso(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly average trips per region over the weeks seen in any region."""
     return trip_plans.region_weekly_avg(load_trips(spark, data_dir), week_key="iso")
 
 
-def trip_time_keys(spark, data_dir):
+def trip_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar keys of every distinct trip-time text; all NULL for invalid text."""
     return trip_plans.trip_time_keys(_landing(spark, data_dir))
 
 
-def active_weeks(spark, data_dir):
+def active_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (calendar year, ISO week) pairs with trips; the NULL pair counts once."""
     return trip_plans.active_weeks(load_trips(spark, data_dir))
 
 
-def region_sources(spark, data_dir):
+def region_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (region, datasource) pairs among trips, NULLs kept."""
     return trip_plans.region_sources(load_trips(spark, data_dir))
 
 
-def region_weekly_avg_by_source(spark, data_dir):
+def region_weekly_avg_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly average trips per region and datasource, over the weeks seen anywhere."""
     return trip_plans.region_weekly_avg_by_source(load_trips(spark, data_dir))
 
 
-def source_activity(spark, data_dir):
+def source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and latest trip minute per (region, datasource)."""
     return trip_plans.source_activity(load_trips(spark, data_dir))
 
 
-def source_rank(spark, data_dir):
+def source_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All (region, datasource) pairs ranked by trips, then recency (NULL first); ties share."""
     return trip_plans.source_rank(load_trips(spark, data_dir))
 
 
-def top_regions(spark, data_dir):
+def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``k`` regions with most trips; ties by region ascending, NULL last."""
     return trip_plans.top_regions(load_trips(spark, data_dir), k=2)
 
 
-def dominant_source(spark, data_dir):
+def dominant_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """In the k busiest regions, the (region, datasource) pair with most trips."""
     return trip_plans.dominant_source(load_trips(spark, data_dir), k=2)
 
 
-def latest_source(spark, data_dir):
+def latest_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the k busiest regions, the datasource(s) seen most recently (to the minute)."""
     return trip_plans.latest_source(load_trips(spark, data_dir), k=2)
 
 
-def regions_for_source(spark, data_dir):
+def regions_for_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct regions with a trip whose datasource equals ``source`` exactly."""
     return trip_plans.regions_for_source(load_trips(spark, data_dir), "tram_pass")
 
 
-def similar_trips(spark, data_dir):
+def similar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with a datasource per region, origin cell, destination cell and time bucket."""
     return trip_plans.similar_trips(load_trips(spark, data_dir), cell=0.25, bucket_minutes=60)
 
 
-def similar_route_components(spark, data_dir):
+def similar_route_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transitive groups of grid routes: same region and hour, every cell index within one."""
     return trip_plans.similar_route_components(load_trips(spark, data_dir), cell=0.25)
 
 
-def region_hourly_profile(spark, data_dir):
+def region_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per region and wall-clock hour of day (trips without a time left out)."""
     return trip_plans.region_hourly_profile(load_trips(spark, data_dir))
 
 
-def daily_region_counts(spark, data_dir):
+def daily_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per region and calendar day of the trip (trips without a time left out)."""
     return trip_plans.daily_region_counts(load_trips(spark, data_dir))
 
 
-def source_weekly_share(spark, data_dir):
+def source_weekly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each datasource's share of its region's trips per week (shares of a week sum to 1)."""
     return trip_plans.source_weekly_share(load_trips(spark, data_dir))
 
 
-def region_week_over_week(spark, data_dir):
+def region_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly trips per region beside the count of the week 7 days earlier (0 if none)."""
     return trip_plans.region_week_over_week(load_trips(spark, data_dir))
 
 
-def region_weekly_distinct_sources(spark, data_dir):
+def region_weekly_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-NULL datasource texts per region and week start."""
     return trip_plans.region_weekly_distinct_sources(load_trips(spark, data_dir))
 
 
-def region_time_span(spark, data_dir):
+def region_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: trips, trips without a usable time, and the first and last trip time."""
     return trip_plans.region_time_span(load_trips(spark, data_dir))
 
 
-def late_row_impact(spark, data_dir):
+def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and week, trips that arrived on time (lag <= 1 day) and late."""
     return trip_plans.late_row_impact(load_trips(spark, data_dir))
 
 
-def arrival_lag_histogram(spark, data_dir):
+def arrival_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per whole-day lag between the trip date and the UTC arrival date."""
     return trip_plans.arrival_lag_histogram(load_trips(spark, data_dir))
 
 
-def region_name_variants(spark, data_dir):
+def region_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region spellings that differ from another only by case or outer white space."""
     return trip_plans.region_name_variants(load_trips(spark, data_dir))
 
 
-def source_label_variants(spark, data_dir):
+def source_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datasource spellings that differ from another only by case or outer white space."""
     return trip_plans.source_label_variants(load_trips(spark, data_dir))
 
 
-def approx_distinct_routes(spark, data_dir):
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (origin, destination) texts per region: HyperLogLog++ where large, exact where small."""
     return trip_plans.approx_distinct_routes(load_trips(spark, data_dir))
 
 
-def approx_departure_quantiles(spark, data_dir):
+def approx_departure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile departure minute per region (values from the data)."""
     return trip_plans.approx_departure_quantiles(load_trips(spark, data_dir))
 
 
-def heavy_hitter_routes(spark, data_dir):
+def heavy_hitter_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw-text routes carrying at least ``support`` of all trips, counted within ``error * N`` below."""
     return trip_plans.heavy_hitter_routes(load_trips(spark, data_dir), support=0.001, error=0.0005)
 
 
-def busiest_routes_per_region(spark, data_dir):
+def busiest_routes_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n most travelled parsed (origin, destination) pairs per region, ranked 1..n."""
     return trip_plans.busiest_routes_per_region(load_trips(spark, data_dir), n=3)
 
 
-def source_quality_report(spark, data_dir):
+def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data quality per reporting source: which app or fleet sends unusable or late trips."""
     return trip_plans.source_quality_report(load_trips(spark, data_dir))
 
 
-def quarantine_reason_counts(spark, data_dir):
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips failing each rule; all rules always listed."""
     return trip_plans.quarantine_reason_counts(load_trips(spark, data_dir))
 
 
-def require_valid_trips(spark, data_dir):
+def require_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the number of valid trips; computing it raises when there are none."""
     return trip_plans.require_valid_trips(load_trips(spark, data_dir))
 
 
-def preview_trips(spark, data_dir):
+def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first n trips in a fixed total order, NULL first."""
     return trip_plans.preview_trips(load_trips(spark, data_dir), n=10)
 
 
-def parse_trip_points(spark, data_dir):
+def parse_trip_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct coordinate text of the trips with its parsed point (NULL if malformed)."""
     return trip_plans.parse_trip_points(load_trips(spark, data_dir))
 
 
-def landing_file_report(spark, data_dir):
+def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of every delivered file: deliveries, arrival range, and first-delivery line checks."""
     return trip_plans.landing_file_report(_landing(spark, data_dir))
 
 
-def quarantine_trips(spark, data_dir):
+def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid trips and the quarantine in one pass; return the quarantine as written."""
     from routelake.operators.quality import read_checked_trips, write_checked_trips
     out = new_run_dir(spark, "quarantine_trips")
@@ -224,7 +224,7 @@ def quarantine_trips(spark, data_dir):
     return read_checked_trips(spark, out)[1].select(*LANDING_FIELDS, "reasons")
 
 
-def similar_trip_clusters(spark, data_dir, k: int = 48):
+def similar_trip_clusters(spark: SparkSession, data_dir: str, k: int = 48) -> DataFrame:
     """Fit k-means on trips (origin, destination, time of day) and assign every trip a cluster.
 
     Trips lacking a parsable point or a valid time get cluster -1.
@@ -243,42 +243,42 @@ def similar_trip_clusters(spark, data_dir, k: int = 48):
 
 # Spatial questions -------------------------------------------------------------
 
-def trips_in_area(spark, data_dir):
+def trips_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips starting inside one area, repeats kept, columns unchanged; empty for an invalid area."""
     return area_plans.trips_in_area(load_trips(spark, data_dir), _table(spark, data_dir, "areas"), 1017)
 
 
-def area_trip_counts(spark, data_dir):
+def area_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per valid area, 0 for an area with none."""
     return area_plans.area_trip_counts(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
-def weekly_counts_in_bbox(spark, data_dir):
+def weekly_counts_in_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per box area and week (Monday; NULL for trips without time)."""
     return area_plans.weekly_counts_in_bbox(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
-def weekly_counts_in_polygon(spark, data_dir):
+def weekly_counts_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips strictly inside each polygon area per week."""
     return area_plans.weekly_counts_in_polygon(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
-def area_weekly_avg(spark, data_dir):
+def area_weekly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly average trips (with a datasource) starting in each area."""
     return area_plans.area_weekly_avg(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
-def area_source_counts(spark, data_dir):
+def area_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per valid area and datasource (NULL a group)."""
     return area_plans.area_source_counts(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
-def area_flows(spark, data_dir):
+def area_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-destination flows between named areas."""
     return area_plans.area_flows(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
-def export_weekly_bbox_json(spark, data_dir):
+def export_weekly_bbox_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-box response bodies as JSON files; return them as read back."""
     out = new_run_dir(spark, "export_weekly_bbox_json")
     bodies = area_plans.weekly_bbox_bodies(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
@@ -288,57 +288,57 @@ def export_weekly_bbox_json(spark, data_dir):
 
 # Typed route table -------------------------------------------------------------
 
-def regroup_routes(spark, data_dir):
+def regroup_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge route rows across regions and loads by parsed points and minute."""
     return gold.regroup_routes(_routes(spark, data_dir))
 
 
-def gold_key_collisions(spark, data_dir):
+def gold_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes loaded more than once within one batch."""
     return gold.gold_key_collisions(_routes(spark, data_dir))
 
 
-def gold_batch_summary(spark, data_dir):
+def gold_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load date and batch of the typed route table: rows, trips and load-time range."""
     return gold.gold_batch_summary(_routes(spark, data_dir))
 
 
-def gold_weekly_region_trips(spark, data_dir):
+def gold_weekly_region_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route rows and trips of the typed table per region and load week (Monday)."""
     return gold.gold_weekly_region_trips(_routes(spark, data_dir))
 
 
-def route_time_profile(spark, data_dir):
+def route_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parsed route: busiest minute of day (earliest on ties), its trips, totals and minutes used."""
     return gold.route_time_profile(_routes(spark, data_dir))
 
 
-def weekly_route_avg_in_polygon(spark, data_dir):
+def weekly_route_avg_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trips per route row starting strictly inside each polygon, per ISO week of the UTC load time."""
     return gold.weekly_route_avg_in_polygon(_routes(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
-def staging_batch_report(spark, data_dir):
+def staging_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged batch: rows, rows passing every rule, and rows failing each rule."""
     return gold.staging_batch_report(_table(spark, data_dir, "route_staging"))
 
 
-def normalize_time_of_day(spark, data_dir):
+def normalize_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct staged time-of-day text with its normalised ``HH:mm`` (NULL if invalid)."""
     return gold.time_of_day_forms(_table(spark, data_dir, "route_staging"))
 
 
-def change_conflicts(spark, data_dir):
+def change_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correction ids that arrive in two or more different versions, and whether the table holds them."""
     return gold.conflicting_changes(_routes(spark, data_dir, "route_changes"), _routes(spark, data_dir))
 
 
-def rows_since(spark, data_dir):
+def rows_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correction rows newer than the typed table's latest load time."""
     return gold.changes_since(_routes(spark, data_dir, "route_changes"), _routes(spark, data_dir))
 
 
-def upsert_routes(spark, data_dir):
+def upsert_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrections into a new version of the route table; conflicting ids are written aside."""
     out = new_run_dir(spark, "upsert_routes")
     merged, rejected = gold.merge_changes(_routes(spark, data_dir), _routes(spark, data_dir, "route_changes"))
@@ -347,21 +347,21 @@ def upsert_routes(spark, data_dir):
     return spark.read.schema(ROUTES).parquet(f"{out}/routes")
 
 
-def write_routes_partitioned(spark, data_dir):
+def write_routes_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed route table partitioned by load date and batch; return it as read back."""
     out = new_run_dir(spark, "write_routes_partitioned")
     write_routes(_routes(spark, data_dir), out)
     return read_routes(spark, out)
 
 
-def write_clustered_routes(spark, data_dir):
+def write_clustered_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the typed route table range-clustered by region and origin; return it as read back."""
     out = new_run_dir(spark, "write_clustered_routes")
     write_clustered(_routes(spark, data_dir), out)
     return spark.read.schema(ROUTES).parquet(out)
 
 
-def load_routes(spark, data_dir):
+def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate staged route counts and load the valid ones into the typed route table."""
     out = new_run_dir(spark, "load_routes")
     staged = dataflow.read_staging(spark, table_path(data_dir, "route_staging"))
@@ -370,27 +370,27 @@ def load_routes(spark, data_dir):
 
 # Layers ------------------------------------------------------------------------
 
-def build_bronze(spark, data_dir):
+def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load first deliveries of the landing rows into a fresh bronze layer; return bronze as written."""
     out = new_run_dir(spark, "build_bronze")
     dataflow.build_bronze(spark, _landing(spark, data_dir), out)
     return dataflow.read_bronze(spark, out)
 
 
-def build_silver(spark, data_dir):
+def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver from all of bronze: trips, route_counts and region_weekly_avg."""
     out = new_run_dir(spark, "build_silver")
     dataflow.build_bronze(spark, _landing(spark, data_dir), f"{out}/bronze")
     return dataflow.build_silver(spark, f"{out}/bronze", f"{out}/silver")
 
 
-def run_daily_load(spark, data_dir):
+def run_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing -> bronze -> silver -> typed route table in one application; safe to rerun."""
     out = new_run_dir(spark, "run_daily_load")
     return dataflow.run_daily_load(spark, _landing(spark, data_dir), out)
 
 
-def sql_regions_for_source(spark, data_dir, source: str = "tram_pass"):
+def sql_regions_for_source(spark: SparkSession, data_dir: str, source: str = "tram_pass") -> DataFrame:
     """Analyst SQL with a named parameter over the registered layer views."""
     bronze = dataflow.bronze_rows(_landing(spark, data_dir))
     silver = dataflow.silver_trips(bronze)

@@ -28,20 +28,23 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDING).parquet(path).select(*LANDING_FIELDS)
 
 
-def read_landing_csv(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+def read_landing_csv(spark: SparkSession, path: str, root: str | None = None, infer: bool = False) -> DataFrame:
     """Delivered CSV files under ``path`` as landing rows.
 
-    The schema is fixed, never inferred: every field stays text, and a file
-    whose header names the columns in another order fails the read instead of
-    being misread by position. Dated subfolders are read recursively. ``source_file`` is the file path (relative to
+    By default the schema is fixed, never inferred: every field stays text,
+    and a file whose header names the columns in another order fails the read
+    instead of being misread by position. ``infer=True`` infers types instead
+    (an extra pass over the files; one bad time then types the whole column
+    as text, so later loads can disagree). Dated subfolders are read
+    recursively. ``source_file`` is the file path (relative to
     ``root`` when given) and ``landed_at`` its modification time.
     """
-    df = (spark.read.schema(TRIP_CSV)
-          .option("header", True)
-          .option("enforceSchema", False)
-          .option("mode", "PERMISSIVE")
-          .option("recursiveFileLookup", True)
-          .csv(path))
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE").option("recursiveFileLookup", True)
+    if infer:
+        reader = reader.option("inferSchema", True)
+    else:
+        reader = reader.schema(TRIP_CSV).option("enforceSchema", False)
+    df = reader.csv(path)
     file_path = F.col("_metadata.file_path")
     if root:
         prefix = root.rstrip("/") + "/"

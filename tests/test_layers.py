@@ -175,3 +175,25 @@ def test_checked_trips_written_in_one_pass(spark, scratch):
     valid, rejected = read_checked_trips(spark, os.path.join(scratch, "checked"))
     assert [r.region for r in valid.collect()] == ["A"] and "reasons" not in valid.columns
     assert sorted(r.reasons for r in rejected.collect()) == [["datetime_invalid"], ["region_missing"]]
+
+
+def test_csv_landing_with_inferred_types(spark, scratch):
+    folder = os.path.join(scratch, "landing", "2024-01-02")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "trips_000_00.csv"), "w") as f:
+        f.write("region,origin_coord,destination_coord,datetime,datasource\n")
+        f.write("A,POINT (1 2),POINT (3 4),2024-01-01 09:00:00,s\n")
+    df = read_landing_csv(spark, os.path.join(scratch, "landing"), infer=True)
+    assert dict(df.dtypes)["datetime"] == "timestamp"
+    assert df.count() == 1
+
+
+def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
+    from routelake.__main__ import available_jobs, main
+    from tests.conftest import data_dir
+    assert "region_weekly_avg" in available_jobs() and "_landing" not in available_jobs()
+    assert main(["list"]) == 0
+    assert "route_counts" in capsys.readouterr().out
+    out = os.path.join(scratch, "top")
+    assert main(["run", "top_regions", data_dir("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 2
