@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routelake.operators.clustering import assign_clusters, fit_trip_clusters, with_trip_features
 from routelake.plans import areas as area_plans
 from routelake.plans import dataflow, gold
 from routelake.plans import trips as trip_plans
@@ -224,21 +223,9 @@ def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_checked_trips(spark, out)[1].select(*LANDING_FIELDS, "reasons")
 
 
-def similar_trip_clusters(spark: SparkSession, data_dir: str, k: int = 48) -> DataFrame:
-    """Fit k-means on trips (origin, destination, time of day) and assign every trip a cluster.
-
-    Trips lacking a parsable point or a valid time get cluster -1.
-    """
-    from pyspark.sql import functions as F
-    from routelake.functions.spatial import parse_point
-    from routelake.functions.temporal import minute_of_day, parse_trip_time
-    trips = (load_trips(spark, data_dir)
-             .withColumn("_o", parse_point("origin_coord"))
-             .withColumn("_d", parse_point("destination_coord"))
-             .withColumn("_m", minute_of_day(parse_trip_time("datetime"))))
-    features = cut_lineage(with_trip_features(trips, "_o", "_d", "_m"))
-    model = fit_trip_clusters(features, k)
-    return assign_clusters(features, model).select(*LANDING_FIELDS, F.col("cluster").cast("int"))
+def similar_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn k-means clusters of trips by origin, destination and time of day; assign every trip one."""
+    return trip_plans.trip_clusters(load_trips(spark, data_dir))
 
 
 # Spatial questions -------------------------------------------------------------

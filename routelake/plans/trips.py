@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from routelake.functions.spatial import grid_index, parse_point
+from routelake.functions.spatial import grid_index, parse_point, valid_point
 from routelake.functions.temporal import (calendar_year, hour_of_day, iso_week, iso_year,
                                           minute_of_day, parse_trip_time, time_of_day, to_minute,
                                           trip_date, utc_date, week_start)
 from routelake.functions.text import normalize_label
+from routelake.operators.clustering import assign_clusters, fit_trip_clusters, with_trip_features
 from routelake.operators.components import grid_components
 from routelake.operators.quality import (TRIP_RULE_NAMES, failed_rules, require_rows,
                                          split_trips, trip_checks, trip_rules)
@@ -212,6 +213,30 @@ def similar_route_components(trips: DataFrame, cell: float = 0.25) -> DataFrame:
             .select(*group, *[F.col("label")[c].alias(c) for c in coords], "nodes", "trips"))
 
 
+def trip_clusters(trips: DataFrame, k: int | None = None, clusters_per_region: int = 2,
+                  max_k: int = 256, seed: int = 7) -> DataFrame:
+    """Every trip with a k-means cluster of similar origin, destination and time of day.
+
+    Features are origin and destination degrees and the minute of day on a
+    circle (see :mod:`routelake.operators.clustering`). Without ``k``, it is
+    ``clusters_per_region`` per distinct region, capped at ``max_k``, so
+    clusters do not straddle distant regions. Trips without two valid points
+    and a valid time get cluster -1. The features are checkpointed once and
+    both fitting and assignment read them.
+    """
+    o, d = parse_point("origin_coord"), parse_point("destination_coord")
+    prepared = (with_time(trips)
+                .withColumn("_o", F.when(valid_point(o), o))
+                .withColumn("_d", F.when(valid_point(d), d))
+                .withColumn("_m", minute_of_day(TS)))
+    features = cut_lineage(with_trip_features(prepared, "_o", "_d", "_m"))
+    if k is None:
+        regions = features.agg(F.countDistinct("region").alias("n")).first()["n"]
+        k = max(2, min(max_k, clusters_per_region * max(regions, 1)))
+    model = fit_trip_clusters(features, k, seed=seed)
+    return assign_clusters(features, model).select(*LANDING_FIELDS, F.col("cluster").cast("int"))
+
+
 def region_hourly_profile(trips: DataFrame) -> DataFrame:
     """Trips per region and wall-clock hour of day (trips without a time left out)."""
     return (with_time(trips).where(F.col(TS).isNotNull())
