@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from routelake.functions.spatial import parse_point
-from routelake.functions.temporal import parse_trip_time, week_start
+from routelake.functions.temporal import parse_trip_time, time_of_day, week_start
 from routelake.operators.spatial_join import (DEFAULT_CELL, area_shapes, match_areas, within_box,
                                               within_polygon)
 from routelake.schemas import LANDING_FIELDS
@@ -74,6 +74,18 @@ def area_weekly_avg(trips: DataFrame, areas: DataFrame) -> DataFrame:
                                                   F.col("weeks").cast("double"))))
 
 
+def area_route_counts(trips: DataFrame, areas: DataFrame) -> DataFrame:
+    """Route counts inside each area: trips with a datasource per area, raw route text and minute of day.
+
+    A trip counts for every valid area holding its parsed origin; route
+    texts are compared exactly, as in the regional route counts.
+    """
+    matched = trips_in_areas(trips, areas)
+    return (matched.groupBy("area_id", "origin_coord", "destination_coord",
+                            time_of_day(parse_trip_time("datetime")).alias("time_of_day"))
+            .agg(F.count("datasource").alias("trips")))
+
+
 def area_source_counts(trips: DataFrame, areas: DataFrame) -> DataFrame:
     """Trips per valid area and datasource (NULL a group)."""
     return (trips_in_areas(trips, areas).groupBy("area_id", "datasource")

@@ -260,6 +260,11 @@ def area_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_plans.area_source_counts(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
 
 
+def area_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route counts inside each area: trips with a datasource per area, raw route text and minute of day."""
+    return area_plans.area_route_counts(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
+
+
 def area_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-destination flows between named areas."""
     return area_plans.area_flows(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
