@@ -150,6 +150,11 @@ def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_plans.late_row_impact(load_trips(spark, data_dir))
 
 
+def region_weekly_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each region's weekly trip count grew load by load, as late trips arrived."""
+    return trip_plans.region_weekly_revisions(load_trips(spark, data_dir))
+
+
 def arrival_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per whole-day lag between the trip date and the UTC arrival date."""
     return trip_plans.arrival_lag_histogram(load_trips(spark, data_dir))

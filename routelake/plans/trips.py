@@ -297,6 +297,23 @@ def late_row_impact(trips: DataFrame, on_time_days: int = 1) -> DataFrame:
             .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")))
 
 
+def region_weekly_revisions(trips: DataFrame) -> DataFrame:
+    """How each region's weekly trip count grew load by load, as late trips arrived.
+
+    One row per (region, week_start, load_date) on which trips of that week
+    arrived (load_date is the UTC date of landed_at): ``added`` trips that day
+    and ``trips_known``, the week's count as published after that load. The
+    running sum runs over rows already reduced to one per region, week and
+    load date, so it is bounded by the number of loads per week.
+    """
+    dated = (with_time(trips).where(F.col(TS).isNotNull())
+             .groupBy("region", week_start(TS).alias("week_start"), utc_date("landed_at").alias("load_date"))
+             .agg(F.count(F.lit(1)).alias("added")))
+    running = (Window.partitionBy("region", "week_start").orderBy("load_date")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return dated.withColumn("trips_known", F.sum("added").over(running))
+
+
 def arrival_lag_histogram(trips: DataFrame) -> DataFrame:
     """Trips per whole-day lag between the trip date and the UTC arrival date."""
     return _lagged(trips).groupBy("lag_days").agg(F.count(F.lit(1)).alias("lines"))
