@@ -71,19 +71,18 @@ def grid_components(nodes: DataFrame, group: Sequence[str], coords: Sequence[str
         current = renamed(labels, "c_", "c_node", "c_label")
         stepped = (current.join(best, same("c_", "b_") + [F.col("c_node") == F.col("b_node")], "left")
                    .select(*[F.col(f"c_{g}").alias(g) for g in group], F.col("c_node").alias("node"),
-                           F.least("c_label", "b_label").alias("label")))
+                           F.least("c_label", "b_label").alias("label"), F.col("c_label").alias("_before")))
         # Pointer jumping: adopt the label of one's label.
         hop = renamed(stepped, "h_", "h_node", "h_label")
-        mine = renamed(stepped, "s_", "s_node", "s_label")
+        mine = stepped.select(*[F.col(g).alias(f"s_{g}") for g in group], F.col("node").alias("s_node"),
+                              F.col("label").alias("s_label"), "_before")
         jumped = (mine.join(hop, same("s_", "h_") + [F.col("s_label") == F.col("h_node")], "left")
                   .select(*[F.col(f"s_{g}").alias(g) for g in group], F.col("s_node").alias("node"),
-                          F.least("s_label", F.coalesce("h_label", "s_label")).alias("label")))
-        jumped = _materialize(jumped, f"{work}/round-{round_no}")
-        before = renamed(labels, "p_", "p_node", "p_label")
-        after = renamed(jumped, "n_", "n_node", "n_label")
-        changed = (after.join(before, same("n_", "p_") + [F.col("n_node") == F.col("p_node")])
-                   .where(F.col("n_label") != F.col("p_label")).limit(1).count())
-        labels = jumped
+                          F.least("s_label", F.coalesce("h_label", "s_label")).alias("label"), "_before"))
+        written = _materialize(jumped.withColumn("_changed", F.col("label") != F.col("_before")).drop("_before"),
+                               f"{work}/round-{round_no}")
+        changed = written.where("_changed").limit(1).count()
+        labels = written.drop("_changed")
         if changed == 0:
             break
     return labels
