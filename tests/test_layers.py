@@ -197,3 +197,15 @@ def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
     out = os.path.join(scratch, "top")
     assert main(["run", "top_regions", data_dir("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() == 2
+
+
+def test_spelling_variants_are_two_route_counts_but_one_regrouped_route(spark, scratch):
+    from routelake.plans import gold
+    root = os.path.join(scratch, "run")
+    feed = landing(spark, [("A", "POINT (1 2)", "POINT (3 4)", "2024-01-01 09:00:00", "s", "f1", LANDED),
+                           ("A", "POINT (1.0 2.0)", "POINT (3 4)", "2024-01-01 09:00:30", "s", "f1", LANDED)])
+    routes = dataflow.run_daily_load(spark, feed, root)
+    assert routes.count() == 2
+    assert T.route_counts(feed).count() == 2
+    merged = gold.regroup_routes(routes).collect()
+    assert [(r.num_trips, r.total_trips) for r in merged] == [(2, 2)]
