@@ -34,19 +34,58 @@ def top_k_by_count(df: DataFrame, key: str, k: int, count_name: str = "trips") -
             .limit(k))
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Rank every row of an already aggregated DataFrame (ties share, then skip).
+# A sort order as (column, direction) pairs; direction names a pyspark.sql.functions sort
+# function: "asc", "desc", "asc_nulls_first", "asc_nulls_last", "desc_nulls_first", "desc_nulls_last".
+SortSpec = Sequence[tuple[str, str]]
+
+
+def sort_columns(spec: SortSpec, prefix: str = "") -> list[Column]:
+    return [getattr(F, direction)(f"{prefix}{name}") for name, direction in spec]
 
-    A global window runs in one task, so callers pass data reduced to one row
-    per group first: one row per (region, datasource) pair, for example,
-    which grows with the number of regions and sources, never with trips.
-    """
-    return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
 
+def rank_all(df: DataFrame, spec: SortSpec, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Competition rank (1, 1, 3) of every row under ``spec``, without a single-task window.
 
-def top_with_ties(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Every row ranked first under ``order`` (already aggregated input)."""
-    return rank_all(df, order, "_rank").where(F.col("_rank") == 1).drop("_rank")
+    Rows with equal sort keys tie. Rows are first counted per distinct key (a
+    hot tie becomes one row), the keys are range-partitioned in sort order and
+    written once to the shared folder, so partition ids stay fixed if a task
+    is retried. Each partition ranks its own keys, and a table with one row
+    per partition supplies the offsets: rank = rows in earlier partitions +
+    rows before the key in its partition + 1.
+    """
+    from routelake.session import new_run_dir
+    spark = df.sparkSession
+    keys = [k for k, _ in spec]
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    order = sort_columns(spec)
+    ranged = (counted.repartitionByRange(partitions, *order) if partitions
+              else counted.repartitionByRange(*order)).withColumn("_pid", F.spark_partition_id())
+    path = new_run_dir(spark, "rank")
+    ranged.write.mode("overwrite").parquet(path)
+    ranged = spark.read.parquet(path)
+    before = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_pid").agg(F.sum("_n").alias("_total"))
+               .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0))))
+    ranks = (local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+             .select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                     (F.col("_offset") + F.col("_before") + 1).cast("int").alias(name)))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return df.join(ranks, cond).drop(*[f"_k_{k}" for k in keys])
+
+
+def top_with_ties(df: DataFrame, spec: SortSpec) -> DataFrame:
+    """Every row whose sort key equals the best under ``spec`` (ties all kept).
+
+    The best key comes from a distributed top-1 sort; that one row is
+    broadcast into a null-safe semi join.
+    """
+    keys = [k for k, _ in spec]
+    best = (df.select(*keys).orderBy(*sort_columns(spec)).limit(1)
+            .select(*[F.col(k).alias(f"_b_{k}") for k in keys]))
+    cond = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+    return df.join(F.broadcast(best), cond, "left_semi")
 
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,

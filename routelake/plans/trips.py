@@ -127,9 +127,8 @@ def source_activity(trips: DataFrame) -> DataFrame:
 
 
 def source_rank(trips: DataFrame) -> DataFrame:
-    """All (region, datasource) pairs ranked by trips, then recency (NULL first); ties share."""
-    return rank_all(source_activity(trips),
-                    [F.desc("trips"), F.desc_nulls_first("latest_datetime")]).withColumn("rank", F.col("rank").cast("int"))
+    """All (region, datasource) pairs ranked by trips, then recency (NULL first); ties share (1, 1, 3)."""
+    return rank_all(source_activity(trips), [("trips", "desc"), ("latest_datetime", "desc_nulls_first")])
 
 
 def top_regions(trips: DataFrame, k: int = 2) -> DataFrame:
@@ -153,7 +152,7 @@ def dominant_source(trips: DataFrame, k: int = 2) -> DataFrame:
     pairs = (_in_top_regions(trips, k).groupBy("region", "datasource")
              .agg(F.count(F.lit(1)).alias("n"), F.max(TS).alias("_latest"))
              .withColumn("latest_datetime", to_minute("_latest")))
-    return (top_with_ties(pairs, [F.desc("n"), F.desc_nulls_first("latest_datetime")])
+    return (top_with_ties(pairs, [("n", "desc"), ("latest_datetime", "desc_nulls_first")])
             .select("region", "datasource", "latest_datetime"))
 
 

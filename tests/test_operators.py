@@ -173,3 +173,20 @@ def test_rows_since_mark_and_empty_target(spark):
     source = _routes(spark, [("a", 1, t0), ("b", 1, t1), ("b", 1, t1)])
     assert sorted(r.id for r in rows_since(source, target, "created_at").collect()) == ["b", "b"]
     assert rows_since(source, target.limit(0), "created_at").count() == 3
+
+
+def test_distributed_rank_matches_brute_force(spark):
+    from routelake.operators.relational import rank_all, top_with_ties
+    rnd = random.Random(6)
+    rows = [(i, rnd.randint(0, 20), rnd.choice([None, 1, 2, 3])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, n int, t int")
+    spec = [("n", "desc"), ("t", "desc_nulls_first")]
+    got = {r.id: r.rank for r in rank_all(df, spec, partitions=5).collect()}
+
+    def key(r):
+        return (-r[1], 0 if r[2] is None else 1, -(r[2] or 0))
+
+    expected = {r[0]: 1 + sum(1 for o in rows if key(o) < key(r)) for r in rows}
+    assert got == expected
+    best = min(key(r) for r in rows)
+    assert sorted(r.id for r in top_with_ties(df, spec).collect()) == sorted(r[0] for r in rows if key(r) == best)
