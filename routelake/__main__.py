@@ -4,8 +4,8 @@
     python -m routelake run region_weekly_avg /data/trips --output /out/avg --format parquet
     python -m routelake run top_regions /data/trips --show 20
 
-Jobs write their own layers under ``spark.checkpoint.dir``; set it to shared
-storage (``--conf spark.checkpoint.dir=...``) when running on a cluster.
+Jobs write their own layers under the session's checkpoint folder; pass
+``--conf spark.checkpoint.dir=<shared folder>`` when running on a cluster.
 """
 
 from __future__ import annotations

@@ -36,21 +36,28 @@ def build_session(app_name: str = "routelake", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder the session checkpoints into.
 
     Lineage cuts, streaming checkpoints and job scratch output live there, so
-    every executor sees them and a lost executor loses nothing. The folder is
-    taken from the session; callers configure it, the library never invents
-    a machine-local one.
+    every executor sees them and a lost executor loses nothing. It is the
+    SparkContext's checkpoint folder, which Spark derives from
+    ``spark.checkpoint.dir`` when the session starts (the setting cannot be
+    changed later); the library never invents a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder shared by the cluster")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def use_scratch_checkpoints(spark: SparkSession, folder: str) -> None:
+    """Checkpoint into ``folder`` when the session has no checkpoint folder (local runs and tests)."""
+    if not spark.sparkContext.getCheckpointDir() and not spark.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def cut_lineage(df):
