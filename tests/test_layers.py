@@ -209,3 +209,14 @@ def test_spelling_variants_are_two_route_counts_but_one_regrouped_route(spark, s
     assert T.route_counts(feed).count() == 2
     merged = gold.regroup_routes(routes).collect()
     assert [(r.num_trips, r.total_trips) for r in merged] == [(2, 2)]
+
+
+def test_points_flatten_for_databases_and_rebuild_exactly(spark):
+    from routelake.sources.jdbc import flatten_points, rebuild_points
+    routes = _routes(spark, "b1", 3).unionByName(
+        _routes(spark, "b2", 1).withColumn("destination", F.lit(None).cast("struct<lon:double,lat:double>")))
+    flat = flatten_points(routes)
+    assert "origin" not in flat.columns and {"origin_lon", "origin_lat", "destination_lon"} <= set(flat.columns)
+    back = rebuild_points(flat).select(*routes.columns)
+    assert back.schema == routes.schema
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, routes.collect()))
