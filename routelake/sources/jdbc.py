@@ -65,18 +65,22 @@ def publish_silver(spark: SparkSession, silver_root: str, url: str, properties:
 
 
 def publish_routes(spark: SparkSession, routes: DataFrame, url: str, table: str, properties: dict,
-                   staging_path: str) -> DataFrame:
+                   staging_path: str, first_publish: bool = False) -> DataFrame:
     """Publish route rows batch by batch: batches in ``routes`` replace their rows, others stay.
 
     The merged table is materialised under ``staging_path`` before the
     database table is overwritten, so the write never reads what it replaces.
+    ``first_publish`` creates the table; otherwise the current table must be
+    readable, and any error reading it stops the publish instead of
+    replacing the table with the new batches alone.
     """
-    try:
+    incoming = routes.select(*ROUTE_FIELDS)
+    if first_publish:
+        merged = incoming
+    else:
         current = read_jdbc(spark, url, table, properties).select(*ROUTE_FIELDS)
-        kept = current.join(routes.select("batch_id").distinct(), "batch_id", "left_anti")
-        merged = kept.unionByName(routes.select(*ROUTE_FIELDS))
-    except Exception:  # the table does not exist yet
-        merged = routes.select(*ROUTE_FIELDS)
+        kept = current.join(incoming.select("batch_id").distinct(), "batch_id", "left_anti")
+        merged = kept.unionByName(incoming)
     merged.write.mode("overwrite").parquet(staging_path)
     write_jdbc(spark.read.parquet(staging_path), url, table, properties, mode="overwrite")
     return read_jdbc(spark, url, table, properties).select(*ROUTE_FIELDS)
