@@ -17,7 +17,7 @@ def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str], max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str], max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Rows of ``df`` whose key appears in ``keys`` (uncorrelated ``IN``); a NULL key matches nothing."""
     right = checked_broadcast(keys.select(*on).distinct(), max_broadcast_rows)
     return df.join(right, list(on), "left_semi")

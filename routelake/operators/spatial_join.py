@@ -18,7 +18,8 @@ from routelake.operators.relational import checked_broadcast
 DEFAULT_CELL = 0.25
 # Cell index of points without a usable position; far outside any cell of a valid area.
 NO_CELL = -(2 ** 62)
-MAX_BROADCAST_CELLS = 5_000_000
+MAX_BROADCAST_CELLS = 5_000_000   # rows of (area id, cell x, cell y): about 120 MB at the bound
+MAX_BROADCAST_AREAS = 100_000     # shapes, one row per area with its ring
 
 
 def _set(c: Column) -> Column:
@@ -69,20 +70,27 @@ def area_contains(point: Column, prefix: str = "") -> Column:
 
 
 def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: float = DEFAULT_CELL,
-                max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
+                max_broadcast_cells: int = MAX_BROADCAST_CELLS,
+                max_broadcast_areas: int = MAX_BROADCAST_AREAS) -> DataFrame:
     """Rows of ``points`` paired with each area their point lies in, plus ``area_id``.
 
     A point in several areas appears once per area; a point in none, or with
-    a NULL or out-of-range point, does not appear. The area cell table is
-    broadcast after a size check, so a hot cell adds no shuffle skew. Joined
-    columns carry a private prefix, so the same areas can be matched twice
-    (origin and destination) in one plan.
+    a NULL or out-of-range point, does not appear. Two broadcasts, each after
+    a size check: the cell keys (area id and two cell indexes, a few dozen
+    bytes a row) find candidate areas, and the shapes (one row per area, with
+    its ring) give the exact test. A hot cell therefore adds no shuffle skew,
+    and no polygon is copied once per cell. Joined columns carry a private
+    prefix, so the same areas can be matched twice (origin and destination)
+    in one plan.
     """
     p = F.col(point_col)
     prefix = "_m_"
-    cells = area_cells(shapes, cell)
-    cells = cells.select(*[F.col(c).alias(f"{prefix}{c}") for c in cells.columns])
-    cells = checked_broadcast(cells, max_broadcast_cells)
+    cells = checked_broadcast(
+        area_cells(shapes, cell).select(F.col("area_id").alias("_c_area"), F.col("_cx").alias("_c_x"),
+                                        F.col("_cy").alias("_c_y")),
+        max_broadcast_cells)
+    shaped = checked_broadcast(shapes.select(*[F.col(c).alias(f"{prefix}{c}") for c in shapes.columns]),
+                               max_broadcast_areas)
     # Cell keys are never NULL (a point without a usable position gets a cell no
     # area covers), so the planner infers no not-null filter on them. Such a
     # filter would be pushed below the projection that parses the point and
@@ -91,7 +99,8 @@ def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: floa
     keyed = (points
              .withColumn("_px", F.coalesce(F.when(usable, grid_index(p["lon"], cell)), F.lit(NO_CELL)))
              .withColumn("_py", F.coalesce(F.when(usable, grid_index(p["lat"], cell)), F.lit(NO_CELL))))
-    joined = keyed.join(cells, (F.col("_px") == F.col(f"{prefix}_cx")) & (F.col("_py") == F.col(f"{prefix}_cy")))
+    candidates = keyed.join(cells, (F.col("_px") == F.col("_c_x")) & (F.col("_py") == F.col("_c_y")))
+    joined = candidates.join(shaped, F.col("_c_area") == F.col(f"{prefix}area_id"))
     return (joined.where(area_contains(p, prefix))
             .select(*[F.col(c) for c in points.columns], F.col(f"{prefix}area_id").alias("area_id")))
 

@@ -14,8 +14,9 @@ from routelake.operators.relational import checked_broadcast
 from routelake.schemas import LANDING, LANDING_FIELDS, TRIP_CSV, TRIP_FIELDS
 
 # Upper bound on distinct delivered files for which the first-delivery table
-# is broadcast; past it the filter runs as a shuffled semi join.
-MAX_BROADCAST_FILES = 2_000_000
+# (file name and arrival, roughly 100 bytes a row) is broadcast; past it the
+# filter runs as a shuffled semi join, which adaptive execution can split.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def table_path(data_dir: str, name: str) -> str:
