@@ -220,3 +220,19 @@ def test_points_flatten_for_databases_and_rebuild_exactly(spark):
     back = rebuild_points(flat).select(*routes.columns)
     assert back.schema == routes.schema
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, routes.collect()))
+
+
+def test_bronze_recovers_a_load_missing_from_the_log(spark, scratch):
+    import shutil
+    bronze = os.path.join(scratch, "bronze")
+    first = landing(spark, [line("A", "f1"), line("B", "f2")])
+    dataflow.build_bronze(spark, first, bronze)
+    log = os.path.join(bronze, "_files")
+    # Made-up stop between the two writes: this test's own log entry is removed.
+    for entry in os.listdir(log):
+        if entry.startswith("load_id="):
+            shutil.rmtree(os.path.join(log, entry))
+    more = first.unionByName(landing(spark, [line("C", "f3", LANDED + dt.timedelta(days=1))]))
+    dataflow.build_bronze(spark, more, bronze)
+    assert sorted(r.source_file for r in dataflow.read_bronze(spark, bronze).collect()) == ["f1", "f2", "f3"]
+    assert dataflow.read_bronze(spark, bronze).columns == dataflow.BRONZE_FIELDS
