@@ -1,5 +1,7 @@
 """Edge cases of the column functions: trip time, calendar keys, points, rings, time of day."""
 
+# The trip rows and texts in these tests are made up for the tests, malformed values included.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

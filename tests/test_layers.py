@@ -1,5 +1,7 @@
 """Sources, sinks and the batch dataflow: reruns, partition replacement, evolution."""
 
+# The trip rows and texts in these tests are made up for the tests, malformed values included.
+
 import datetime as dt
 import os
 

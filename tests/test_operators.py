@@ -1,5 +1,7 @@
 """Sketches, components, clustering and merges checked against brute force on built rows."""
 
+# The trip rows and texts in these tests are made up for the tests, malformed values included.
+
 import datetime as dt
 import math
 import random

@@ -1,5 +1,7 @@
 """Laws that hold for any input, checked on generated trips (odd values included)."""
 
+# The trip rows and texts in these tests are made up for the tests, malformed values included.
+
 import datetime as dt
 
 from hypothesis import HealthCheck, given, settings, strategies as st

@@ -1,5 +1,7 @@
 """The single-call relational operators on built rows with NULLs and ties."""
 
+# The trip rows and texts in these tests are made up for the tests, malformed values included.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

@@ -1,5 +1,7 @@
 """Semantics of the trip questions on small made-up trips."""
 
+# The trip rows and texts in these tests are made up for the tests, malformed values included.
+
 import datetime as dt
 
 import pytest
