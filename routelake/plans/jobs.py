@@ -135,6 +135,11 @@ def region_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_plans.region_week_over_week(load_trips(spark, data_dir))
 
 
+def route_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly trips per raw-text route beside the previous week's count, to spot new or fading routes."""
+    return trip_plans.route_growth(load_trips(spark, data_dir))
+
+
 def region_weekly_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-NULL datasource texts per region and week start."""
     return trip_plans.region_weekly_distinct_sources(load_trips(spark, data_dir))

@@ -271,6 +271,28 @@ def region_week_over_week(trips: DataFrame) -> DataFrame:
             .withColumn("change", F.col("trips") - F.col("prev_trips")))
 
 
+def route_growth(trips: DataFrame) -> DataFrame:
+    """Weekly trips per raw-text route beside the previous week's count, to spot new or fading routes.
+
+    One row per (origin_coord, destination_coord, week_start) with trips,
+    both texts non-NULL and compared exactly; prev_trips is the route's count
+    for the week starting 7 days earlier (0 if none) and change the
+    difference. The previous week comes from an equi-join of the weekly
+    table with itself shifted by seven days; adaptive execution splits a hot
+    route's partition.
+    """
+    weekly = (_weekly(trips).where(F.col("origin_coord").isNotNull() & F.col("destination_coord").isNotNull())
+              .groupBy("origin_coord", "destination_coord", "week_start").agg(F.count(F.lit(1)).alias("trips")))
+    prev = weekly.select(F.col("origin_coord").alias("_p_o"), F.col("destination_coord").alias("_p_d"),
+                         F.date_add("week_start", 7).alias("_p_week"), F.col("trips").alias("_p_trips"))
+    cond = [F.col("origin_coord") == F.col("_p_o"), F.col("destination_coord") == F.col("_p_d"),
+            F.col("week_start") == F.col("_p_week")]
+    return (weekly.join(prev, cond, "left")
+            .select("origin_coord", "destination_coord", "week_start", "trips",
+                    F.coalesce("_p_trips", F.lit(0)).alias("prev_trips"))
+            .withColumn("change", F.col("trips") - F.col("prev_trips")))
+
+
 def region_weekly_distinct_sources(trips: DataFrame) -> DataFrame:
     """Distinct non-NULL datasource texts per region and week start."""
     return (_weekly(trips).groupBy("region", "week_start")
