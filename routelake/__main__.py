@@ -3,6 +3,7 @@
     python -m routelake list
     python -m routelake run region_weekly_avg /data/trips --output /out/avg --format parquet
     python -m routelake run top_regions /data/trips --show 20
+    python -m routelake daily /landing /lake --landing-root /
 
 Jobs write their own layers under the session's checkpoint folder; pass
 ``--conf spark.checkpoint.dir=<shared folder>`` when running on a cluster.
@@ -35,6 +36,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master")
     run.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
+    daily = sub.add_parser("daily", help="run the dataflow from a CSV landing zone (safe to rerun)")
+    daily.add_argument("landing", help="folder of delivered CSV files (dated subfolders allowed)")
+    daily.add_argument("root", help="lake folder for bronze, silver and gold")
+    daily.add_argument("--landing-root", help="strip this prefix from file paths to name the files")
+    daily.add_argument("--master")
+    daily.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     args = parser.parse_args(argv)
 
     registry = available_jobs()
@@ -42,10 +49,17 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(registry.items()):
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
         return 0
-    if args.job not in registry:
-        parser.error(f"unknown job {args.job!r}; see 'list'")
     from routelake.session import build_session
     extra = dict(item.split("=", 1) for item in args.conf)
+    if args.command == "daily":
+        from routelake.plans.dataflow import run_daily_load
+        from routelake.sources.landing import read_landing_csv
+        spark = build_session("routelake-daily", master=args.master, extra=extra)
+        routes = run_daily_load(spark, read_landing_csv(spark, args.landing, root=args.landing_root), args.root)
+        print(f"typed route table: {routes.count()} rows in {args.root}/gold/routes")
+        return 0
+    if args.job not in registry:
+        parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = build_session(f"routelake-{args.job}", master=args.master, extra=extra)
     result = registry[args.job](spark, args.data_dir)
     if args.output:

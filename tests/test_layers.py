@@ -238,3 +238,19 @@ def test_bronze_recovers_a_load_missing_from_the_log(spark, scratch):
     dataflow.build_bronze(spark, more, bronze)
     assert sorted(r.source_file for r in dataflow.read_bronze(spark, bronze).collect()) == ["f1", "f2", "f3"]
     assert dataflow.read_bronze(spark, bronze).columns == dataflow.BRONZE_FIELDS
+
+
+def test_command_line_daily_run_from_a_csv_landing_zone(spark, scratch, capsys):
+    from routelake.__main__ import main
+    folder = os.path.join(scratch, "landing", "2024-01-02")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "trips_000_00.csv"), "w") as f:
+        f.write("region,origin_coord,destination_coord,datetime,datasource\n")
+        f.write("A,POINT (1 2),POINT (3 4),2024-01-01 09:00:00,s\n")
+        f.write("A,POINT (1 2),POINT (3 4),2024-01-01 09:00:40,s\n")
+        f.write(",POINT (1 2),POINT (3 4),2024-01-01 09:00:40,s\n")
+    lake = os.path.join(scratch, "lake")
+    args = ["daily", os.path.join(scratch, "landing"), lake, "--landing-root", scratch]
+    assert main(args) == 0 and main(args) == 0
+    routes = spark.read.parquet(os.path.join(lake, "gold", "routes")).collect()
+    assert [(r.trips, r.batch_id) for r in routes] == [(2, "landing/2024-01-02/trips_000_00.csv")]
