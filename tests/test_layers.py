@@ -254,3 +254,11 @@ def test_command_line_daily_run_from_a_csv_landing_zone(spark, scratch, capsys):
     assert main(args) == 0 and main(args) == 0
     routes = spark.read.parquet(os.path.join(lake, "gold", "routes")).collect()
     assert [(r.trips, r.batch_id) for r in routes] == [(2, "landing/2024-01-02/trips_000_00.csv")]
+
+
+def test_reruns_add_no_load_folders(spark, scratch):
+    bronze = os.path.join(scratch, "bronze")
+    rows = landing(spark, [line("A", "f1")])
+    dataflow.build_bronze(spark, rows, bronze)
+    dataflow.build_bronze(spark, rows, bronze)
+    assert len([n for n in os.listdir(bronze) if n.startswith("load_id=")]) == 1
