@@ -200,6 +200,11 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_plans.source_quality_report(load_trips(spark, data_dir))
 
 
+def source_weekly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per datasource and week, how many trips failed validation and their share: when a source turned bad."""
+    return trip_plans.source_weekly_quality(load_trips(spark, data_dir))
+
+
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips failing each rule; all rules always listed."""
     return trip_plans.quarantine_reason_counts(load_trips(spark, data_dir))

@@ -436,6 +436,24 @@ def source_quality_report(trips: DataFrame, on_time_days: int = 1) -> DataFrame:
         F.count_if(F.col("_lag") > on_time_days).alias("late"))
 
 
+def source_weekly_quality(trips: DataFrame) -> DataFrame:
+    """Per datasource and week, how many trips failed validation and their share: when a source turned bad.
+
+    One row per (datasource, week_start) present, NULL datasource a group and
+    week_start NULL for trips without a usable time (those always fail the
+    time rule). invalid counts trips failing any rule; invalid_share is
+    invalid / trips.
+    """
+    rules = trip_rules()
+    fails = F.lit(False)
+    for _, ok in rules:
+        fails = fails | ~F.coalesce(ok, F.lit(False))
+    checked = trip_checks(trips)
+    return (checked.groupBy("datasource", week_start(F.col("_chk_time")).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(fails).alias("invalid"))
+            .withColumn("invalid_share", F.col("invalid") / F.col("trips")))
+
+
 def quarantine_reason_counts(trips: DataFrame) -> DataFrame:
     """Trips failing each rule; all rules always listed."""
     rules = trip_rules()
