@@ -2,7 +2,8 @@
 
 Areas come from an ``areas`` table (box bounds or a one-ring polygon). Boxes
 keep their boundary; polygons keep only points strictly inside. Invalid
-areas are skipped. Only the origin is tested.
+areas are skipped. Only the origin is tested, except in the area flow matrix,
+which matches both ends.
 """
 
 from __future__ import annotations
