@@ -140,6 +140,11 @@ def route_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_plans.route_growth(load_trips(spark, data_dir))
 
 
+def region_source_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and week, the leading datasource and whether the lead changed from the week before."""
+    return trip_plans.region_source_switches(load_trips(spark, data_dir))
+
+
 def region_weekly_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct non-NULL datasource texts per region and week start."""
     return trip_plans.region_weekly_distinct_sources(load_trips(spark, data_dir))

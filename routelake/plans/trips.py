@@ -293,6 +293,28 @@ def route_growth(trips: DataFrame) -> DataFrame:
             .withColumn("change", F.col("trips") - F.col("prev_trips")))
 
 
+def region_source_switches(trips: DataFrame) -> DataFrame:
+    """Per region and week, the leading datasource and whether the lead changed from the week before.
+
+    Counts dated trips with a datasource per (region, week_start, datasource);
+    the leader has most trips, ties going to the smaller datasource text.
+    prev_leader is the region's leader in the week starting 7 days earlier
+    (NULL if that week has none) and switched is true when both exist and
+    differ. The leader per week comes from a per-group top-1, which Spark
+    limits before the shuffle.
+    """
+    counts = (_weekly(trips).where(F.col("datasource").isNotNull())
+              .groupBy("region", "week_start", "datasource").agg(F.count(F.lit(1)).alias("leader_trips")))
+    leaders = (top_n_per_group(counts, ["region", "week_start"], [F.desc("leader_trips"), F.asc("datasource")], 1)
+               .select("region", "week_start", F.col("datasource").alias("leader"), "leader_trips"))
+    prev = leaders.select(F.col("region").alias("_p_region"), F.date_add("week_start", 7).alias("_p_week"),
+                          F.col("leader").alias("prev_leader"))
+    cond = [F.col("region").eqNullSafe(F.col("_p_region")), F.col("week_start") == F.col("_p_week")]
+    return (leaders.join(prev, cond, "left")
+            .select("region", "week_start", "leader", "leader_trips", "prev_leader",
+                    F.coalesce(F.col("leader") != F.col("prev_leader"), F.lit(False)).alias("switched")))
+
+
 def region_weekly_distinct_sources(trips: DataFrame) -> DataFrame:
     """Distinct non-NULL datasource texts per region and week start."""
     return (_weekly(trips).groupBy("region", "week_start")
