@@ -39,8 +39,9 @@ def test_area_matching_is_an_equi_join_without_products(spark, name):
         assert product not in plan
 
 
-def test_top_n_per_region_limits_before_the_shuffle(spark):
-    plan = executed_plan(jobs.busiest_routes_per_region(spark, DATA))
+@pytest.mark.parametrize("name", ["busiest_routes_per_region", "region_source_switches"])
+def test_top_n_per_group_limits_before_the_shuffle(spark, name):
+    plan = executed_plan(getattr(jobs, name)(spark, DATA))
     assert plan.count("WindowGroupLimit") >= 2
 
 
