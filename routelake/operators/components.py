@@ -1,12 +1,11 @@
-"""Connected components of grid nodes linked to their neighbouring cells.
-
-Nodes are distinct integer cell tuples inside a group (for example a region
-and hour). Two nodes link when every index differs by at most ``reach``.
-Links come from an equi-join of each node's neighbour offsets with the node
-table, never from pairing all nodes of a group. Labels then shrink to the
-smallest member by min-label propagation with pointer jumping; every round
-is written to the shared folder and read back, so lineage (and the
-planner's size estimates) restart each round and a lost executor replays
+"""Connected components of any links, and of neighbouring grid cells.
+
+``connected_components`` contracts the graph: every node joins the neighbour
+that comes first in a random order drawn anew for each round, links between
+joined nodes disappear, and the rest go on between the groups. The links
+shrink by a constant factor a round for any graph, long chains included, and
+the loop ends only when none are left. Each round is written to the shared
+folder and read back, so lineage restarts there and a lost executor replays
 one round only.
 """
 
@@ -15,74 +14,90 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from routelake.session import new_run_dir
+from routelake.session import drop_run_dir, new_run_dir
 
 
-def _same_group(left: DataFrame, right: DataFrame, group: Sequence[str]) -> list[Column]:
-    return [left[g].eqNullSafe(right[g]) for g in group]
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node in ``links`` (columns u and v of one orderable type).
+
+    ``component`` is the smallest node reachable. Links may come in any
+    direction, repeated, or from a node to itself.
+    """
+    spark = links.sparkSession
+    rounds, result = new_run_dir(spark, "component-rounds"), new_run_dir(spark, "components")
+    nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    left = _written(links.where("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+                    .distinct(), f"{rounds}/links-0")
+    joined: list[DataFrame] = []
+    while not left.isEmpty():
+        n = len(joined)
+
+        def drawn(name: str):
+            return F.struct(F.xxhash64(F.lit(n), F.col(name)).alias("draw"), F.col(name).alias("node"))
+
+        both = left.union(left.select("v", "u"))
+        first = (both.groupBy("u").agg(F.min(drawn("v")).alias("near"))
+                 .select(F.col("u").alias("node"), F.least(drawn("u"), F.col("near"))["node"].alias("into")))
+        joined.append(_written(first, f"{rounds}/joined-{n}"))
+        ends = [joined[-1].select(F.col("node").alias(c), F.col("into").alias(f"{c}_into")) for c in ("u", "v")]
+        left = _written(left.join(ends[0], "u").join(ends[1], "v").where("u_into <> v_into")
+                        .select(F.least("u_into", "v_into").alias("u"), F.greatest("u_into", "v_into").alias("v"))
+                        .distinct(), f"{rounds}/links-{n + 1}")
+    root = None
+    for step in reversed(joined):
+        if root is None:
+            root = step
+        else:
+            later = root.select(F.col("node").alias("into"), F.col("into").alias("_last"))
+            root = step.join(later, "into", "left").select("node", F.coalesce("_last", "into").alias("into"))
+    if root is None:
+        return nodes.select("node", F.col("node").alias("component"))
+    smallest = root.groupBy("into").agg(F.min("node").alias("_least"), ).select("into", "_least")
+    labelled = root.join(smallest, "into").select("node", F.least("_least", "into").alias("component"))
+    alone = nodes.join(root.select("node"), "node", "left_anti").select("node", F.col("node").alias("component"))
+    done = _written(labelled.unionByName(alone), result)
+    drop_run_dir(spark, rounds)
+    return done
 
 
 def neighbour_links(nodes: DataFrame, group: Sequence[str], coords: Sequence[str], reach: int = 1) -> DataFrame:
-    """Directed links (group..., u, v) between distinct linked nodes; u and v are coordinate structs."""
-    offsets = [o for o in itertools.product(range(-reach, reach + 1), repeat=len(coords)) if any(o)]
-    offset_array = F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])
+    """Links (group..., u, v) between distinct neighbouring nodes, each pair once; u and v are coordinate structs.
+
+    A node probes only the half of its neighbourhood that lies after it: the
+    other half probes it. Sums past the integer range match nothing.
+    """
+    ahead = [o for o in itertools.product(range(-reach, reach + 1), repeat=len(coords)) if o > (0,) * len(coords)]
+    offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in ahead])
     u = F.struct(*[F.col(c) for c in coords])
-    probes = (nodes.select(*group, u.alias("u"), F.explode(offset_array).alias("_off"))
-              .select(*group, "u", F.struct(*[(F.col("u")[c] + F.col("_off")[i]).alias(c)
+    probes = (nodes.select(*group, u.alias("u"), F.explode(offsets).alias("_off"))
+              .select(*group, "u", F.struct(*[F.try_add(F.col("u")[c], F.col("_off")[i]).alias(c)
                                               for i, c in enumerate(coords)]).alias("v")))
     targets = nodes.select(*[F.col(g).alias(f"_t_{g}") for g in group], u.alias("_t_v"))
     cond = [probes[g].eqNullSafe(targets[f"_t_{g}"]) for g in group] + [probes["v"] == targets["_t_v"]]
     return probes.join(targets, cond, "left_semi")
 
 
-def _materialize(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def grid_components(nodes: DataFrame, group: Sequence[str], coords: Sequence[str], reach: int = 1,
-                    max_rounds: int = 200, work_dir: str | None = None) -> DataFrame:
+def grid_components(nodes: DataFrame, group: Sequence[str], coords: Sequence[str], reach: int = 1) -> DataFrame:
     """Label every node with the smallest member of its component.
 
-    Returns (group..., node, label), both coordinate structs. ``nodes`` must
-    hold distinct (group, coords) rows. Joins name every column uniquely, so
-    each round is an ordinary equi-join on (group, node).
+    Nodes are distinct integer cell tuples inside a group (for example a
+    region and hour); two link when every index differs by at most ``reach``.
+    Links come from an equi-join of neighbour offsets with the node table,
+    never from pairing all nodes of a group. Returns (group..., node, label),
+    both coordinate structs.
     """
-    def same(prefix_a: str, prefix_b: str) -> list[Column]:
-        return [F.col(f"{prefix_a}{g}").eqNullSafe(F.col(f"{prefix_b}{g}")) for g in group]
-
-    def renamed(df: DataFrame, prefix: str, node_name: str, label_name: str) -> DataFrame:
-        return df.select(*[F.col(g).alias(f"{prefix}{g}") for g in group],
-                         F.col("node").alias(node_name), F.col("label").alias(label_name))
-
-    work = work_dir or new_run_dir(nodes.sparkSession, "components")
-    links = _materialize(neighbour_links(nodes, group, coords, reach)
-                         .select(*[F.col(g).alias(f"k_{g}") for g in group], "u", "v"), f"{work}/links")
-    node = F.struct(*[F.col(c) for c in coords])
-    labels = _materialize(nodes.select(*group, node.alias("node"), node.alias("label")), f"{work}/round-0")
-    for round_no in range(1, max_rounds + 1):
-        # Smallest label among each node's neighbours.
-        incoming = renamed(labels, "i_", "i_node", "i_label")
-        best = (links.join(incoming, same("k_", "i_") + [F.col("v") == F.col("i_node")])
-                .groupBy(*[F.col(f"k_{g}").alias(f"b_{g}") for g in group], F.col("u").alias("b_node"))
-                .agg(F.min("i_label").alias("b_label")))
-        current = renamed(labels, "c_", "c_node", "c_label")
-        stepped = (current.join(best, same("c_", "b_") + [F.col("c_node") == F.col("b_node")], "left")
-                   .select(*[F.col(f"c_{g}").alias(g) for g in group], F.col("c_node").alias("node"),
-                           F.least("c_label", "b_label").alias("label"), F.col("c_label").alias("_before")))
-        # Pointer jumping: adopt the label of one's label.
-        hop = renamed(stepped, "h_", "h_node", "h_label")
-        mine = stepped.select(*[F.col(g).alias(f"s_{g}") for g in group], F.col("node").alias("s_node"),
-                              F.col("label").alias("s_label"), "_before")
-        jumped = (mine.join(hop, same("s_", "h_") + [F.col("s_label") == F.col("h_node")], "left")
-                  .select(*[F.col(f"s_{g}").alias(g) for g in group], F.col("s_node").alias("node"),
-                          F.least("s_label", F.coalesce("h_label", "s_label")).alias("label"), "_before"))
-        written = _materialize(jumped.withColumn("_changed", F.col("label") != F.col("_before")).drop("_before"),
-                               f"{work}/round-{round_no}")
-        changed = written.where("_changed").limit(1).count()
-        labels = written.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+    def whole(point: str):
+        return F.struct(*[F.col(g) for g in group], F.col(point).alias("_node"))
+
+    links = neighbour_links(nodes, group, coords, reach).select(whole("u").alias("u"), whole("v").alias("v"))
+    every = nodes.select(*group, F.struct(*[F.col(c) for c in coords]).alias("_at")).select(whole("_at").alias("u"))
+    found = connected_components(links.unionByName(every.withColumn("v", F.col("u"))))
+    return found.select(*[F.col("node")[g].alias(g) for g in group], F.col("node")["_node"].alias("node"),
+                        F.col("component")["_node"].alias("label"))

@@ -71,6 +71,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/routelake/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def drop_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_run_dir`` named in this run, once nothing reads it any more."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
