@@ -43,18 +43,11 @@ def sort_columns(spec: SortSpec, prefix: str = "") -> list[Column]:
     return [getattr(F, direction)(f"{prefix}{name}") for name, direction in spec]
 
 
-# Distinct sort keys up to which a rank is computed in a single task.
-MAX_KEYS_IN_ONE_TASK = 100_000
-
-
-def rank_all(df: DataFrame, spec: SortSpec, name: str = "rank", partitions: int | None = None,
-             max_keys_in_one_task: int = MAX_KEYS_IN_ONE_TASK) -> DataFrame:
+def rank_all(df: DataFrame, spec: SortSpec, name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Competition rank (1, 1, 3) of every row under ``spec``.
 
     Rows with equal sort keys tie, so rows are first counted per distinct key
-    (a hot tie becomes one row). When the distinct keys are provably few (a
-    counted bound), one window ranks them. Otherwise the keys are
-    range-partitioned in sort order and written once to the shared folder,
+    (a hot tie becomes one row). The keys are range-partitioned in sort order and written once to the shared folder,
     so partition ids stay fixed if a task is retried; each partition ranks its
     own keys, and a table with one row per partition supplies the offsets:
     rank = rows in earlier partitions + rows before the key in its partition + 1.
@@ -64,12 +57,6 @@ def rank_all(df: DataFrame, spec: SortSpec, name: str = "rank", partitions: int
     keys = [k for k, _ in spec]
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     order = sort_columns(spec)
-    if partitions is None and counted.count() <= max_keys_in_one_task:
-        before_all = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        ranks = counted.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                               (F.coalesce(F.sum("_n").over(before_all), F.lit(0)) + 1).cast("int").alias(name))
-        cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
-        return df.join(ranks, cond).drop(*[f"_k_{k}" for k in keys])
     ranged = (counted.repartitionByRange(partitions, *order) if partitions
               else counted.repartitionByRange(*order)).withColumn("_pid", F.spark_partition_id())
     path = new_run_dir(spark, "rank")

@@ -1,7 +1,7 @@
 """Matching points to named areas through a grid-cell equi-join.
 
-Each valid area is expanded into the grid cells its bounding box covers;
-each point gets the one cell it falls in. Joining on the cell key replaces a
+Each valid area is expanded into the grid cells its bounding box covers, of a
+size that suits its extent; each point gets the one cell of each size it falls in. Joining on the cell key replaces a
 point x area product with a hash join, and the exact box or ring test then
 runs only on candidate pairs. Cell edges are multiples of a power of two, so
 ``floor(coord / cell)`` is exact and a point on a box edge lands in a cell the
@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from routelake.functions.spatial import grid_index, in_box, parse_ring, point_in_ring, valid_point
+from routelake.functions.spatial import in_box, parse_ring, point_in_ring
 from routelake.operators.relational import checked_broadcast
 
 DEFAULT_CELL = 0.25
+# An area covers at most about so many cells along either axis; wider ones use cells twice, four times, ... the size.
+CELLS_ACROSS = 32
 # Cell index of points without a usable position; far outside any cell of a valid area.
 NO_CELL = -(2 ** 62)
 MAX_BROADCAST_CELLS = 5_000_000   # rows of (area id, cell x, cell y): about 120 MB at the bound
@@ -54,11 +56,20 @@ def area_shapes(areas: DataFrame) -> DataFrame:
                     F.when(is_polygon, F.col("ring")).alias("ring")))
 
 
+def cell_index(value: Column, cell: float, level: Column) -> Column:
+    """Index of the cell of size ``cell * 2 ** level`` that holds a coordinate."""
+    return F.floor(value / (F.lit(cell) * F.pow(F.lit(2.0), level))).cast("bigint")
+
+
 def area_cells(shapes: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """One row per (area, covered grid cell); grows with area extent, not with data."""
-    return (shapes
-            .withColumn("_cx", F.explode(F.sequence(grid_index("xmin", cell), grid_index("xmax", cell))))
-            .withColumn("_cy", F.explode(F.sequence(grid_index("ymin", cell), grid_index("ymax", cell)))))
+    """One row per (area, covered grid cell), with the level of the cell's size; a bounded number for each area."""
+    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    level = F.greatest(F.lit(0.0), F.ceil(F.log2(F.greatest(extent, F.lit(cell)) / (cell * CELLS_ACROSS))).cast("double"))
+
+    def covered(axis: str) -> Column:
+        return F.explode(F.sequence(*[cell_index(F.col(f"{axis}{end}"), cell, F.col("_level")) for end in ("min", "max")]))
+
+    return shapes.withColumn("_level", level).withColumn("_cx", covered("x")).withColumn("_cy", covered("y"))
 
 
 def area_contains(point: Column, prefix: str = "") -> Column:
@@ -75,7 +86,7 @@ def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: floa
     """Rows of ``points`` paired with each area their point lies in, plus ``area_id``.
 
     A point in several areas appears once per area; a point in none, or with
-    a NULL or out-of-range point, does not appear. Two broadcasts, each after
+    a NULL point, does not appear; coordinates may lie past 180 degrees. Two broadcasts, each after
     a size check: the cell keys (area id and two cell indexes, a few dozen
     bytes a row) find candidate areas, and the shapes (one row per area, with
     its ring) give the exact test. A hot cell therefore adds no shuffle skew,
@@ -86,8 +97,8 @@ def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: floa
     p = F.col(point_col)
     prefix = "_m_"
     cells = checked_broadcast(
-        area_cells(shapes, cell).select(F.col("area_id").alias("_c_area"), F.col("_cx").alias("_c_x"),
-                                        F.col("_cy").alias("_c_y")),
+        area_cells(shapes, cell).select(F.col("area_id").alias("_c_area"), F.col("_level").alias("_c_level"),
+                                        F.col("_cx").alias("_c_x"), F.col("_cy").alias("_c_y")),
         max_broadcast_cells)
     shaped = checked_broadcast(shapes.select(*[F.col(c).alias(f"{prefix}{c}") for c in shapes.columns]),
                                max_broadcast_areas)
@@ -95,11 +106,13 @@ def match_areas(points: DataFrame, point_col: str, shapes: DataFrame, cell: floa
     # area covers), so the planner infers no not-null filter on them. Such a
     # filter would be pushed below the projection that parses the point and
     # re-run the parse for every reference.
-    usable = valid_point(p)
-    keyed = (points
-             .withColumn("_px", F.coalesce(F.when(usable, grid_index(p["lon"], cell)), F.lit(NO_CELL)))
-             .withColumn("_py", F.coalesce(F.when(usable, grid_index(p["lat"], cell)), F.lit(NO_CELL))))
-    candidates = keyed.join(cells, (F.col("_px") == F.col("_c_x")) & (F.col("_py") == F.col("_c_y")))
+    levels = sorted(row[0] for row in cells.select("_c_level").distinct().collect()) or [0.0]
+    level = F.explode(F.array(*map(F.lit, levels))) if len(levels) > 1 else F.lit(levels[0])
+    keyed = (points.withColumn("_plevel", level)
+             .withColumn("_px", F.coalesce(cell_index(p["lon"], cell, F.col("_plevel")), F.lit(NO_CELL)))
+             .withColumn("_py", F.coalesce(cell_index(p["lat"], cell, F.col("_plevel")), F.lit(NO_CELL))))
+    candidates = keyed.join(cells, (F.col("_px") == F.col("_c_x")) & (F.col("_py") == F.col("_c_y"))
+                            & (F.col("_plevel") == F.col("_c_level")))
     joined = candidates.join(shaped, F.col("_c_area") == F.col(f"{prefix}area_id"))
     return (joined.where(area_contains(p, prefix))
             .select(*[F.col(c) for c in points.columns], F.col(f"{prefix}area_id").alias("area_id")))

@@ -149,3 +149,9 @@ def weekly_avg_in(trips: DataFrame, bbox: tuple | None = None, polygon: str | No
     return (inside.agg(F.count("datasource").alias("total_trips"))
             .select("total_trips", weeks.alias("weeks"),
                     F.try_divide(F.col("total_trips").cast("double"), weeks.cast("double")).alias("avg_trips")))
+
+
+def area_hourly_profile(trips: DataFrame, areas: DataFrame) -> DataFrame:
+    """Trips per valid area and wall-clock hour of day (trips without a time left out)."""
+    timed = trips.withColumn("hour", F.hour(parse_trip_time("datetime"))).where(F.col("hour").isNotNull())
+    return trips_in_areas(timed, areas).groupBy("area_id", "hour").agg(F.count(F.lit(1)).alias("trips"))

@@ -9,7 +9,7 @@ rows are what a reader of the written data sees.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from routelake.plans import areas as area_plans
 from routelake.plans import dataflow, gold
@@ -255,6 +255,25 @@ def trips_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_plans.trips_in_area(load_trips(spark, data_dir), _table(spark, data_dir, "areas"), 1017)
 
 
+def area_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per valid area and hour of day, for demand profiles."""
+    return area_plans.area_hourly_profile(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
+
+
+# A caller's own areas: a box (xmin, ymin, xmax, ymax) and a one-ring polygon.
+OWN_BOX = (7.672837913286881, 44.9957109242058, 10.07299025213017, 53.62044974829032)
+OWN_POLYGON = "POLYGON ((0 40, 20 40, 20 50, 10 45, 0 50, 0 40))"
+
+
+def weekly_avg_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly average of trips starting in one box, one polygon and the region with most trips."""
+    trips = load_trips(spark, data_dir)
+    top = trips.where("region IS NOT NULL").groupBy("region").count().orderBy(F.desc("count"), "region").first()
+    asked = {"box": {"bbox": OWN_BOX}, "polygon": {"polygon": OWN_POLYGON}, "region": {"region": top["region"] if top else ""}}
+    answers = [area_plans.weekly_avg_in(trips, **area).select(F.lit(name).alias("area"), "*") for name, area in asked.items()]
+    return answers[0].unionByName(answers[1]).unionByName(answers[2])
+
+
 def area_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per valid area, 0 for an area with none."""
     return area_plans.area_trip_counts(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))

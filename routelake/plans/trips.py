@@ -15,11 +15,11 @@ from routelake.functions.temporal import (calendar_year, hour_of_day, iso_week,
                                           minute_of_day, parse_trip_time, time_of_day, to_minute,
                                           trip_date, utc_date, week_start)
 from routelake.functions.text import normalize_label
-from routelake.operators.clustering import assign_clusters, fit_trip_clusters, with_trip_features
+from routelake.operators.clustering import FEATURES, assign_clusters, fit_trip_clusters, with_trip_features
 from routelake.operators.components import grid_components
 from routelake.operators.quality import (TRIP_RULE_NAMES, failed_rules, require_rows,
                                          split_trips, trip_checks, trip_rules)
-from routelake.operators.relational import (checked_broadcast, count_distinct_tuples, preview,
+from routelake.operators.relational import (count_distinct_tuples, preview,
                                             rank_all, top_k_by_count, top_n_per_group, top_with_ties)
 from routelake.operators.sketches import frequent_items
 from routelake.schemas import LANDING_FIELDS
@@ -27,9 +27,6 @@ from routelake.session import cut_lineage
 
 TS = "_ts"
 
-# Bound on distinct regions below which a per-region key list is broadcast.
-MAX_REGIONS = 1_000_000
-
 
 def with_time(trips: DataFrame) -> DataFrame:
     """Trips with their wall-clock time in ``_ts``: parsed from text, or taken as typed (bronze, silver)."""
@@ -212,27 +209,24 @@ def similar_route_components(trips: DataFrame, cell: float = 0.25) -> DataFrame:
             .select(*group, *[F.col("label")[c].alias(c) for c in coords], "nodes", "trips"))
 
 
-def trip_clusters(trips: DataFrame, k: int | None = None, clusters_per_region: int = 2,
-                  max_k: int = 256, seed: int = 7) -> DataFrame:
-    """Every trip with a k-means cluster of similar origin, destination and time of day.
+def trip_clusters(trips: DataFrame, k: int = 64, seed: int = 7) -> DataFrame:
+    """Every trip with one of ``k`` k-means clusters of similar origin, destination and time of day.
 
     Features are origin and destination degrees and the minute of day on a
-    circle (see :mod:`routelake.operators.clustering`). Without ``k``, it is
-    ``clusters_per_region`` per distinct region, capped at ``max_k``, so
-    clusters do not straddle distant regions. Trips without two valid points
-    and a valid time get cluster -1. The features are checkpointed once and
-    both fitting and assignment read them.
+    circle (see :mod:`routelake.operators.clustering`). Trips without two valid
+    points and a valid time get cluster -1, and so do all when none has them.
+    The feature columns alone are checkpointed, and the fit reads those.
     """
     o, d = parse_point("origin_coord"), parse_point("destination_coord")
     prepared = (with_time(trips)
                 .withColumn("_o", F.when(valid_point(o), o))
                 .withColumn("_d", F.when(valid_point(d), d))
                 .withColumn("_m", minute_of_day(TS)))
-    features = cut_lineage(with_trip_features(prepared, "_o", "_d", "_m"))
-    if k is None:
-        regions = features.agg(F.countDistinct("region").alias("n")).first()["n"]
-        k = max(2, min(max_k, clusters_per_region * max(regions, 1)))
-    model = fit_trip_clusters(features, k, seed=seed)
+    features = with_trip_features(prepared, "_o", "_d", "_m")
+    fitted = cut_lineage(features.select(*FEATURES).dropna())
+    if fitted.isEmpty():
+        return trips.select(*LANDING_FIELDS, F.lit(-1).alias("cluster"))
+    model = fit_trip_clusters(fitted, k, seed=seed)
     return assign_clusters(features, model).select(*LANDING_FIELDS, F.col("cluster").cast("int"))
 
 
@@ -382,28 +376,17 @@ def source_label_variants(trips: DataFrame) -> DataFrame:
     return label_variants(trips, "datasource")
 
 
-def approx_distinct_routes(trips: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct (origin, destination) texts per region: HyperLogLog++ where large, exact where small.
+def approx_distinct_routes(trips: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct (origin, destination) texts per region, by one theta sketch for each region.
 
-    HyperLogLog++ keeps the relative error near ``rsd`` on large groups, but on
-    a group of a dozen routes a single register collision is already a 9%
-    miss. Regions whose estimate is below ``exact_below`` are therefore
-    counted exactly in a second pass; that pass shuffles at most about
-    ``exact_below`` distinct routes per small region, so its cost does not
-    grow with the data.
+    A sketch keeps at most ``2 ** log_size`` route hashes: exact up to that
+    many routes, within about 1.6% beyond. Sketches merge, so a hot region is
+    folded before the shuffle.
     """
     route = F.when(F.col("origin_coord").isNotNull() & F.col("destination_coord").isNotNull(),
-                   F.struct("origin_coord", "destination_coord"))
-    estimated = trips.groupBy("region").agg(F.approx_count_distinct(route, rsd).alias("_approx"))
-    small = checked_broadcast(estimated.where(F.col("_approx") < exact_below)
-                              .select(F.col("region").alias("_small")), MAX_REGIONS)
-    exact = (trips.where(route.isNotNull())
-             .join(small, F.col("region").eqNullSafe(F.col("_small")), "left_semi")
-             .select("region", "origin_coord", "destination_coord").distinct()
-             .groupBy(F.col("region").alias("_exact_region")).agg(F.count(F.lit(1)).alias("_exact")))
-    joined = estimated.join(exact, F.col("region").eqNullSafe(F.col("_exact_region")), "left")
-    value = F.when(F.col("_approx") < exact_below, F.coalesce("_exact", "_approx")).otherwise(F.col("_approx"))
-    return joined.select("region", value.cast("double").alias("approx_routes"))
+                   F.xxhash64("origin_coord", "destination_coord"))
+    sketch = F.theta_sketch_agg(route, F.lit(log_size))
+    return trips.groupBy("region").agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_routes"))
 
 
 def approx_departure_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -194,12 +194,12 @@ def test_distributed_rank_matches_brute_force(spark):
     assert sorted(r.id for r in top_with_ties(df, spec).collect()) == sorted(r[0] for r in rows if key(r) == best)
 
 
-def test_rank_is_the_same_in_one_task_and_distributed(spark):
+def test_rank_does_not_depend_on_partitioning(spark):
     from routelake.operators.relational import rank_all
     rnd = random.Random(8)
     df = spark.createDataFrame([(i, rnd.randint(0, 9), rnd.choice([None, 1, 2])) for i in range(300)],
                                "id int, n int, t int")
     spec = [("n", "desc"), ("t", "desc_nulls_first")]
     small = {r.id: r.rank for r in rank_all(df, spec).collect()}
-    spread = {r.id: r.rank for r in rank_all(df, spec, max_keys_in_one_task=0).collect()}
+    spread = {r.id: r.rank for r in rank_all(df, spec, partitions=7).collect()}
     assert small == spread
