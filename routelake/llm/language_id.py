@@ -66,8 +66,8 @@ def train_pair(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int =
     return weights
 
 
-def fit_languages(docs: DataFrame, sample: int = 500) -> dict[tuple[str, str], np.ndarray]:
-    """Weights for each pair of families and each pair of languages of a family; above 0 means the first of the pair.
+def fit_languages(docs: DataFrame, sample: int = 500) -> LanguageModel:
+    """A model with weights for each pair of families and each pair of languages of a family.
 
     Learns from columns doc_id, text and lang, on at most ``sample`` documents of
     each language, those whose hashed doc_id comes first.
@@ -82,7 +82,7 @@ def fit_languages(docs: DataFrame, sample: int = 500) -> dict[tuple[str, str], n
     sides = [((a, b), members[a], members[b]) for a, b in itertools.combinations(sorted(members), 2)]
     sides += [((a, b), [a], [b]) for own in members.values() for a, b in itertools.combinations(own, 2)]
     if not sides:
-        return {(language, language): np.zeros(BUCKETS + 1, np.float32) for language in languages}
+        return LanguageModel(languages, {})
     roles = [(language, n, side) for n, (_, *both) in enumerate(sides) for side, own in zip((1, -1), both) for language in own]
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,18 +100,21 @@ def fit_languages(docs: DataFrame, sample: int = 500) -> dict[tuple[str, str], n
     rows = texts.select("lang", "text").mapInArrow(featured, "lang string, x binary").where("x IS NOT NULL")
     table = docs.sparkSession.createDataFrame(roles, "lang string, pair long, side int")
     trained = rows.join(F.broadcast(table), "lang").groupBy("pair").applyInPandas(train, "pair long, weights binary").collect()
-    return {sides[row["pair"]][0]: np.frombuffer(row["weights"], np.float32) for row in trained}
+    return LanguageModel(languages, {sides[row["pair"]][0]: np.frombuffer(row["weights"], np.float32) for row in trained})
 
 
 class LanguageModel:
-    """Picks the family, then the language, that wins most of its pairs by margin."""
+    """Picks the family, then the language, that wins most clearly over the others.
 
-    def __init__(self, pairs: dict[tuple[str, str], np.ndarray]):
-        known = sorted({name for pair in pairs for name in pair})
-        families = {FAMILY_OF.get(name, name) for name in known}
+    ``pairs`` has weights and bias for pairs of names; above 0 means the first.
+    """
+
+    def __init__(self, languages: list[str], pairs: dict[tuple[str, str], np.ndarray]):
+        self.members: dict[str, list[str]] = defaultdict(list)
+        for language in languages:
+            self.members[FAMILY_OF.get(language, language)].append(language)
         self.names = list(pairs)
         self.weights = np.array(list(pairs.values()), np.float32).reshape(len(pairs), BUCKETS + 1)
-        self.members = {family: [n for n in known if FAMILY_OF.get(n, n) == family and n not in FAMILIES] for family in families}
 
     def best(self, names: list[str], margins: dict[tuple[str, str], float]) -> tuple[str, float]:
         """The name with the highest mean likelihood over its pairs with the others."""
@@ -144,7 +147,7 @@ def identify_languages(docs: DataFrame, learn: str = "true", sample: int = 500)
     ``und`` with score 0, and so are all when nothing could be learned. Repeated
     rows get equal predictions; an empty table gives no rows.
     """
-    model = LanguageModel(fit_languages(docs.where(learn), sample))
+    model = fit_languages(docs.where(learn), sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches):
@@ -162,7 +165,7 @@ def identified_documents(docs: DataFrame, sample: int = 500, least_score: float
     Texts without a letter, and those whose prediction scores less than
     ``least_score`` (no better than a guess at both steps), go.
     """
-    model = LanguageModel(fit_languages(docs, sample))
+    model = fit_languages(docs, sample)
     place = docs.columns.index("lang")
 
     def keep(part: pa.RecordBatch) -> pa.RecordBatch:
