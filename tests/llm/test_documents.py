@@ -17,7 +17,8 @@ needs_tokenizers = pytest.mark.skipif(not os.path.exists(BPE_FILE), reason="TOKE
 
 # Made-up texts: two kinds of word endings stand for two languages, "grumpf" and "zonk" for insults.
 LONG = "lorem ipsum dolor sit amet " * 3000
-ODD = [(1, None), (2, ""), (3, "   \n"), (4, "?!"), (5, "one"), (5, "one"), (None, "two words"), (7, LONG), (8, "x" * 5000)]
+ODD = [(1, None), (2, ""), (3, "   \n"), (4, "?!"), (5, "one"), (5, "one"), (None, "two words"), (7, LONG), (8, "x" * 5000),
+       (9, "der die das " * 20000)]
 
 
 def words(rng, n, ends):
@@ -188,6 +189,13 @@ def test_fingerprints_of_edits_match_a_plain_version(spark, docs):
     assert spot_signatures.fingerprint_edits(docs).count() == docs.count()
 
 
+def test_signatures_skip_common_words(spark):
+    texts = ["The cat is on a red mat.", "the CAT a red, the mat", "cat red mat", "of the and"]
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
+    got = {r.n: set(r.s) for r in df.select("n", spot_signatures.signatures(df.t).alias("s")).collect()}
+    assert len(got[0]) == 2 and got[0] == got[1] == got[2] and not got[0] & got[3]
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(400, 8)).astype(np.float32)
