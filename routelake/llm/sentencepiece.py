@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -29,47 +30,54 @@ UNIGRAM, BPE = 1, 2
 WORDS_KEPT = 400_000
 LONG_WORD = 200
 
-NO_EDGE = (float("-inf"), -1)
-# The lattice of a word: score and id of the edge from one position to another, or NO_EDGE.
-Lattice = Callable[[int, int], tuple[float, int]]
+NO_EDGE = float("-inf")
+# Score of every piece. The edges of a word's lattice are the substrings that equal one.
+Scores = dict[str, float]
 
 
-def best_path(length: int, edge: Lattice, longest: int) -> list[int]:
-    """Positions on the path from 0 to ``length`` with the highest total score; among equals, the longest last edge.
+def best_path(word: str, scores: Scores, longest: int, lone: float) -> list[str]:
+    """The pieces along the word with the highest total score; among equals, the longest last piece.
 
-    Every position needs an edge of length one.
+    A single character without a piece has an edge of score ``lone``.
     """
+    def edge(part: str) -> float:
+        return scores.get(part, lone if len(part) == 1 else NO_EDGE)
+
     best = [(0.0, 0)]
-    for end in range(1, length + 1):
-        best.append(max((best[start][0] + edge(start, end)[0], -start) for start in range(max(0, end - longest), end)))
-    cuts = [length]
-    while cuts[-1]:
-        cuts.append(-best[cuts[-1]][1])
-    return cuts[::-1]
-
-
-def joined_path(length: int, edge: Lattice, longest: int) -> list[int]:
-    """Positions left when neighbours that form an edge are joined, the highest score first, then the leftmost."""
-    cuts, none = list(range(length + 1)), NO_EDGE[0]
-    scores = [edge(start, start + 2)[0] for start in range(length - 1)]
-    while scores and (most := max(scores)) > none:
-        at = scores.index(most)
-        del cuts[at + 1], scores[at]
+    for end in range(1, len(word) + 1):
+        best.append(max((best[start][0] + edge(word[start:end]), -start) for start in range(max(0, end - longest), end)))
+    found, end = [], len(word)
+    while end:
+        start = -best[end][1]
+        found.append(word[start:end])
+        end = start
+    return found[::-1]
+
+
+def joined_path(word: str, scores: Scores) -> list[str]:
+    """The pieces left when neighbours that form an edge are joined, the highest score first, then the leftmost."""
+    parts, edge = list(word), scores.get
+    joins = [edge(a + b, NO_EDGE) for a, b in zip(parts, parts[1:])]
+    while joins and (most := max(joins)) > NO_EDGE:
+        at = joins.index(most)
+        parts[at] += parts.pop(at + 1)
+        del joins[at]
         if at:
-            scores[at - 1] = edge(cuts[at - 1], cuts[at + 1])[0]
-        if at < len(scores):
-            scores[at] = edge(cuts[at], cuts[at + 2])[0]
-    return cuts
+            joins[at - 1] = edge(parts[at - 1] + parts[at], NO_EDGE)
+        if at < len(joins):
+            joins[at] = edge(parts[at] + parts[at + 1], NO_EDGE)
+    return parts
 
 
-def joined_long_path(length: int, edge: Lattice, longest: int) -> list[int]:
+def joined_long_path(word: str, scores: Scores) -> list[str]:
     """``joined_path`` in near-linear time, for runs of thousands of characters without a space."""
+    length = len(word)
     ends, before = list(range(1, length + 1)), list(range(-1, length))  # of the symbol that starts there
 
     def pair(start: int) -> list[tuple[float, int, int, int]]:
         middle = ends[start]
-        score = edge(start, ends[middle])[0] if middle < length else NO_EDGE[0]
-        return [(-score, start, middle, ends[middle])] if score > NO_EDGE[0] else []
+        score = scores.get(word[start:ends[middle]], NO_EDGE) if middle < length else NO_EDGE
+        return [(-score, start, middle, ends[middle])] if score > NO_EDGE else []
 
     waiting = [found for start in range(length) for found in pair(start)]
     heapq.heapify(waiting)
@@ -82,22 +90,39 @@ def joined_long_path(length: int, edge: Lattice, longest: int) -> list[int]:
         for changed in {before[start], start} - {-1}:
             for found in pair(changed):
                 heapq.heappush(waiting, found)
-    cuts = [0]
-    while cuts[-1] < length:
-        cuts.append(ends[cuts[-1]])
-    return cuts
+    found, start = [], 0
+    while start < length:
+        found.append(word[start:ends[start]])
+        start = ends[start]
+    return found
+
+
+class KnownWords(dict):
+    """Ids of every word met so far, folded when first asked for."""
+
+    def __init__(self, fold: Callable[[str], bytes]):
+        super().__init__()
+        self.fold = fold
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.fold(SPACE + word)
+        return ids
 
 
 class Pieces:
     """The vocabulary of a model: pieces with score and id, and the bytes that stand for characters without a piece."""
 
     def __init__(self, scores: dict[str, tuple[float, int]], byte_ids: list[int], unknown: int, kind: int):
-        self.scores, self.byte_ids, self.unknown, self.kind = scores, byte_ids, unknown, kind
+        self.byte_ids, self.unknown, self.kind = byte_ids, unknown, kind
         self.longest = max(map(len, scores), default=1)
         self.lowest = min((score for score, _ in scores.values()), default=0.0) - 10
-        self.known: dict[str, bytes] = {}
-        self.parts = {piece_id: piece.encode() for piece, (_, piece_id) in scores.items()}
-        self.parts |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(byte_ids)}
+        self.scores = {piece: score for piece, (score, _) in scores.items()}
+        self.ids = {piece: struct.pack("<i", piece_id) for piece, (_, piece_id) in scores.items()}
+        self.known = KnownWords(self.fold)
+        parts = {piece_id: piece.encode() for piece, (_, piece_id) in scores.items()}
+        parts |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(byte_ids)}
+        # Bytes of every id in order; the last entry serves ids without a piece.
+        self.parts = pa.array([parts.get(piece_id, b"") for piece_id in range(max(parts, default=-1) + 2)], pa.large_binary())
 
     @classmethod
     def read(cls, path: str) -> Pieces:
@@ -116,22 +141,17 @@ class Pieces:
         A single character without a piece has an edge of its own, worse than any
         piece, and becomes its bytes.
         """
-        piece, lone = self.scores.get, (self.lowest, -1)
-
-        def edge(start: int, end: int) -> tuple[float, int]:
-            return piece(word[start:end]) or (lone if end - start == 1 else NO_EDGE)
-
-        ids, start = [], 0
-        path = best_path if self.kind == UNIGRAM else joined_path if len(word) < LONG_WORD else joined_long_path
-        for end in path(len(word), edge, self.longest)[1:]:
-            if (piece_id := edge(start, end)[1]) >= 0:
-                ids.append(piece_id)
-            elif self.byte_ids:
-                ids += [self.byte_ids[byte] for byte in word[start].encode("utf-8", "replace")]
-            else:
-                ids.append(self.unknown)
-            start = end
-        return struct.pack(f"<{len(ids)}i", *ids)
+        if self.kind == UNIGRAM:
+            path = best_path(word, self.scores, self.longest, self.lowest)
+        else:
+            path = (joined_path if len(word) < LONG_WORD else joined_long_path)(word, self.scores)
+        ids = self.ids
+        return b"".join([ids.get(part) or self.spelled(part) for part in path])
+
+    def spelled(self, character: str) -> bytes:
+        """Ids of a character without a piece: those of its bytes, or the unknown id."""
+        found = [self.byte_ids[byte] for byte in character.encode("utf-8", "replace")] if self.byte_ids else [self.unknown]
+        return struct.pack(f"<{len(found)}i", *found)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; none for an empty one."""
@@ -140,16 +160,16 @@ class Pieces:
         words = text.split(" ")
         if "" in words or SPACE in text:
             return b"".join(map(self.fold, UNIT.findall(SPACE + text.replace(" ", SPACE))))
-        known = self.known
-        for word in words:
-            if word not in known:
-                known[word] = self.fold(SPACE + word)
-        return b"".join([known[word] for word in words])
+        return b"".join(map(self.known.__getitem__, words))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ids stand for; ids without a piece are left out."""
-        text = b"".join([self.parts.get(i, b"") for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text that each list of ids stands for; ids without a piece are left out, null gives an empty text."""
+        flat, last = ids.flatten().fill_null(-1), len(self.parts) - 1
+        places = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, last)), flat, last)
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        offsets = pa.array(np.cumsum([0, *lengths]), pa.int64())
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, self.parts.take(places)), pa.scalar(b"", pa.large_binary()))
+        return [text.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ") for text in joined.to_pylist()]
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -161,7 +181,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
         model = Pieces.read(model_file)
         for part in pieces(batches):
             if len(model.known) > WORDS_KEPT:
-                model.known = {}
+                model.known.clear()
             found = [model.encode(text) for text in as_text(part["text"])]
             offsets = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -176,7 +196,6 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Pieces.read(model_file)
         for part in pieces(batches):
-            texts = [model.decode(ids or []) for ids in part["ids"].to_pylist()]
-            yield part.append_column("text", pa.array(texts, pa.string()))
+            yield part.append_column("text", pa.array(model.decode(part["ids"]), pa.string()))
 
     return encoded.mapInArrow(run, StructType(encoded.schema.fields + [StructField("text", StringType())]))

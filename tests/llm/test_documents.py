@@ -165,14 +165,14 @@ def test_piece_ids_equal_the_library_and_decode_to_the_text(spark, docs):
 
 def test_unigram_path_has_the_highest_score():
     rng = random.Random(4)
-    scores = {"".join(p): (-rng.random() * 5, 0) for n in (1, 2, 3) for p in itertools.product("ab", repeat=n)}
+    scores = {"".join(p): -rng.random() * 5 for n in (1, 2, 3) for p in itertools.product("ab", repeat=n)}
     for word in ("abbab", "aaabbb", "babababa"):
-        def edge(start, end):
-            return scores[word[start:end]]
-        cuts = sentencepiece.best_path(len(word), edge, 3)
-        every = [(0, *mid, len(word)) for n in range(len(word)) for mid in itertools.combinations(range(1, len(word)), n)]
-        total = lambda c: sum(edge(a, b)[0] for a, b in zip(c, c[1:]))
-        assert np.isclose(total(cuts), max(total(c) for c in every if max(b - a for a, b in zip(c, c[1:])) <= 3))
+        path = sentencepiece.best_path(word, scores, 3, lone=-20.0)
+        cuts = [(0, *mid, len(word)) for n in range(len(word)) for mid in itertools.combinations(range(1, len(word)), n)]
+        every = [[word[a:b] for a, b in itertools.pairwise(c)] for c in cuts]
+        assert "".join(path) == word
+        assert np.isclose(sum(map(scores.get, path)),
+                          max(sum(map(scores.get, parts)) for parts in every if max(map(len, parts)) <= 3))
 
 
 def test_fingerprints_of_edits_match_a_plain_version(spark, docs):
