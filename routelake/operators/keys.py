@@ -31,3 +31,16 @@ def with_load_time(df: DataFrame, at: datetime | Column | None = None, name: str
     else:
         value = F.lit(at).cast("timestamp")
     return df.withColumn(name, value)
+
+
+def number_copies(df: DataFrame, name: str = "copy", at_once: int = 10_000) -> DataFrame:
+    """Every row with its number among equal rows, from 0: what tells exact repeats apart wherever they are stored.
+
+    Equal rows are counted, not gathered, and written out again ``at_once`` at a
+    time, so that no task gets all copies of a frequent row.
+    """
+    last = F.count(F.lit(1)) - 1
+    groups = df.groupBy(*df.columns).agg(last.alias("_last"))
+    spread = groups.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(at_once)))).hint("rebalance")
+    numbers = F.sequence("_first", F.least("_last", F.col("_first") + (at_once - 1)))
+    return spread.select(*df.columns, F.explode(numbers).alias(name))

@@ -95,11 +95,14 @@ def test_daily_load_is_safe_to_rerun(spark, scratch):
     assert len(dataflow.run_daily_load(spark, bad, root).collect()) == 4
     assert len(dataflow.run_daily_load(spark, bad, root).collect()) == 4
     assert spark.read.parquet(f"{root}/gold/quarantine").count() == 2
-    # A run whose only new batch is all invalid fails once, then the batch counts as handled.
+    # A run whose only new batch is all invalid fails, and so does its retry, until valid trips arrive.
     worse = bad.unionByName(landing(spark, [line(None, "f6", LANDED + dt.timedelta(days=3))]))
-    with pytest.raises(ValueError):
-        dataflow.run_daily_load(spark, worse, root)
-    assert len(dataflow.run_daily_load(spark, worse, root).collect()) == 4
+    for _ in range(2):
+        with pytest.raises(ValueError):
+            dataflow.run_daily_load(spark, worse, root)
+    better = worse.unionByName(landing(spark, [line("E", "f7", LANDED + dt.timedelta(days=4))]))
+    assert len(dataflow.run_daily_load(spark, better, root).collect()) == 5
+    assert len(dataflow.run_daily_load(spark, better, root).collect()) == 5
 
 
 def _routes(spark, batch, n, load_date=dt.date(2024, 1, 1)):
@@ -141,6 +144,46 @@ def test_load_routes_validates_quarantines_and_reloads(spark, scratch):
         dataflow.load_routes(spark, dataflow.read_staging(spark, bad_only), f"{out}/r2", f"{out}/q2")
 
 
+def test_a_reloaded_batch_replaces_itself_wherever_it_lay(spark, scratch):
+    from routelake.sources.batches import read_batches
+    day = dt.datetime(2024, 1, 1, 12)
+    later = day + dt.timedelta(days=3)
+    good, bad = ("R", "POINT (1 2)", "POINT (3 4)", "9:03", 1), (None, "POINT (1 2)", "POINT (3 4)", "9:03", 1)
+    routes, quarantine = f"{scratch}/routes", f"{scratch}/quarantine"
+    rejected = dataflow.checked_staging(spark.createDataFrame([], STAGING)).drop("route").schema
+
+    def load(*rows):
+        staged = spark.createDataFrame([(*values, batch, at) for values, batch, at in rows], STAGING)
+        loaded = dataflow.load_routes(spark, staged, routes, quarantine).collect()
+        return (sorted((r.batch_id or "", r.load_date.day) for r in loaded),
+                sorted(r.batch_id or "" for r in read_batches(spark, quarantine, rejected).collect()))
+
+    assert load((good, "b1", day), (good, "b1", day), (bad, "b1", day), (good, "b2", day), (good, None, day)) == (
+        [("", 1), ("b1", 1), ("b1", 1), ("b2", 1)], ["b1"])
+    # Staged again on a later day without bad rows: the old day's rows and the old quarantine are gone.
+    assert load((good, "b1", later)) == ([("", 1), ("b1", 4), ("b2", 1)], [])
+    # A batch without any valid row beside a valid one.
+    assert load((bad, "b1", later), (good, "b3", later)) == ([("", 1), ("b2", 1), ("b3", 4)], ["b1"])
+
+
+def test_an_empty_feed_gives_empty_layers(spark, scratch):
+    from routelake.operators.quality import read_checked_trips, write_checked_trips
+    none = landing(spark, [])
+    dataflow.build_bronze(spark, none, f"{scratch}/bronze")
+    assert dataflow.read_bronze(spark, f"{scratch}/bronze").isEmpty()
+    assert dataflow.build_silver(spark, f"{scratch}/bronze", f"{scratch}/silver").isEmpty()
+    assert dataflow.run_daily_load(spark, none, f"{scratch}/lake").isEmpty()
+    write_checked_trips(none, f"{scratch}/checked")
+    assert all(part.isEmpty() for part in read_checked_trips(spark, f"{scratch}/checked"))
+
+
+def test_copies_of_a_frequent_row_are_numbered_without_gaps(spark):
+    from routelake.operators.keys import number_copies
+    rows = spark.createDataFrame([("a",)] * 25 + [("b",), (None,)], "v string")
+    got = sorted((r.v or "", r.copy) for r in number_copies(rows, at_once=10).collect())
+    assert got == sorted([("a", n) for n in range(25)] + [("b", 0), ("", 0)])
+
+
 def test_clustered_layout_filters_by_region(spark, scratch):
     path = os.path.join(scratch, "clustered")
     df = _routes(spark, "b1", 50).withColumn("region", F.when(F.col("trips") % 2 == 0, "A").otherwise("B"))
