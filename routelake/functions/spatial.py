@@ -12,6 +12,8 @@ from pyspark.sql import Column, functions as F
 
 from routelake.functions._util import as_col
 
+EARTH_RADIUS_KM = 6371.0088
+
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
 NUMBER = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
@@ -51,6 +53,17 @@ def in_box(point: Column | str, xmin, ymin, xmax, ymax) -> Column:
     return p["lon"].between(xmin, xmax) & p["lat"].between(ymin, ymax)
 
 
+def great_circle_km(a: Column | str, b: Column | str) -> Column:
+    """Distance of two points in kilometres on a sphere with the Earth's mean radius; the same both ways."""
+    a, b = as_col(a), as_col(b)
+
+    def half_sine(axis: str) -> Column:
+        return F.pow(F.sin(F.radians(b[axis] - a[axis]) / 2), 2)
+
+    chord = half_sine("lat") + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * half_sine("lon")
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
 def parse_ring(wkt: Column | str) -> Column:
     """Vertices of a one-ring WKT polygon as ``array<struct<x,y>>``.
 

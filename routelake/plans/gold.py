@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from routelake.functions.temporal import normalize_time_of_day, utc_date, week_start
 from routelake.operators.merge import apply_changes, change_conflicts, rows_since
-from routelake.operators.quality import staging_checks, staging_rules
+from routelake.operators.quality import CHECK_PREFIX, staging_checks, staging_rules
 from routelake.operators.spatial_join import area_shapes, match_areas
 
 ROUTE_KEY = ["region", "origin", "destination", "time_of_day"]
@@ -93,3 +93,52 @@ def changes_since(changes: DataFrame, routes: DataFrame) -> DataFrame:
 def merge_changes(routes: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply corrections to the typed table by id: (merged table, ids refused as conflicting)."""
     return apply_changes(routes, changes, "id")
+
+
+def reconcile_load(staged: DataFrame, routes: DataFrame) -> DataFrame:
+    """Staged route counts against the typed table, per batch.
+
+    Routes (region, points, minute) are ``matched`` when both sides have the same
+    sum of trips, ``changed`` when the sums differ, ``missing`` when only staged
+    and ``surplus`` when only loaded. Staged rows that fail validation count
+    nowhere, but their batch is listed.
+    """
+    checked = staging_checks(staged)
+    valid = F.lit(True)
+    for _, ok in staging_rules():
+        valid = valid & F.coalesce(ok, F.lit(False))
+    typed = {"region": F.col("region"), "origin": F.col(f"{CHECK_PREFIX}origin"),
+             "destination": F.col(f"{CHECK_PREFIX}destination"), "time_of_day": F.col(f"{CHECK_PREFIX}time"), "staged": F.col("trips")}
+    wanted = checked.select("batch_id", *[F.when(valid, value).alias(name) for name, value in typed.items()])
+    loaded = routes.select("batch_id", *ROUTE_KEY, F.col("trips").alias("loaded"))
+    sums = (wanted.unionByName(loaded, allowMissingColumns=True).groupBy("batch_id", *ROUTE_KEY)
+            .agg(F.sum("staged").alias("staged"), F.sum("loaded").alias("loaded")))
+    staged_only, loaded_only = F.col("loaded").isNull(), F.col("staged").isNull()
+    return sums.groupBy("batch_id").agg(
+        F.count_if(F.col("staged") == F.col("loaded")).alias("matched"),
+        F.count_if(F.col("staged") != F.col("loaded")).alias("changed"),
+        F.count_if(staged_only & ~loaded_only).alias("missing"),
+        F.count_if(loaded_only & ~staged_only).alias("surplus"),
+        F.coalesce(F.sum("staged"), F.lit(0)).alias("staged_trips"),
+        F.coalesce(F.sum("loaded"), F.lit(0)).alias("loaded_trips"))
+
+
+HISTORY_FIELDS = ["id", "version", "region", "origin", "destination", "time_of_day", "trips", "batch_id", "valid_from", "valid_to"]
+
+
+def write_history(routes: DataFrame, changes: DataFrame, path: str) -> DataFrame:
+    """Write every version of each route row with the period it held; return the versions as written.
+
+    A version holds from its created_at until the next one of its id. Equal
+    rows count once. Different rows of an id with one created_at contradict
+    each other: they go to the folder ``rejected=true`` and the id's other
+    versions stand. All of it takes one shuffle on the id after equal rows are folded.
+    """
+    in_time = Window.partitionBy("id").orderBy("created_at")
+    rivals = F.count(F.lit(1)).over(in_time.rangeBetween(Window.currentRow, Window.currentRow))
+    dated = (routes.unionByName(changes).distinct().withColumn("rejected", rivals > 1)
+             .withColumn("valid_from", F.when(~F.col("rejected"), F.col("created_at"))))
+    history = (dated.withColumn("version", F.when(~F.col("rejected"), F.count("valid_from").over(in_time)))
+               .withColumn("valid_to", F.expr("lead(valid_from) IGNORE NULLS OVER (PARTITION BY id ORDER BY created_at)")))
+    history.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("rejected").parquet(path)
+    return routes.sparkSession.read.schema(history.schema).parquet(path).where("NOT rejected").select(*HISTORY_FIELDS)

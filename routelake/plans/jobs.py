@@ -9,6 +9,8 @@ rows are what a reader of the written data sees.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from routelake.plans import areas as area_plans
@@ -243,6 +245,16 @@ def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_checked_trips(spark, out)[1].select(*LANDING_FIELDS, "reasons")
 
 
+def trip_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line kilometres of trips per region and datasource, to compare the use of fleets."""
+    return trip_plans.trip_distances(load_trips(spark, data_dir))
+
+
+def forecast_region_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each region's daily trips over the last four weeks of the data, beside what happened."""
+    return trip_plans.forecast_region_trips(load_trips(spark, data_dir), dt.date(2025, 3, 5), days=28)
+
+
 def similar_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn k-means clusters of trips by origin, destination and time of day; assign every trip one."""
     return trip_plans.trip_clusters(load_trips(spark, data_dir))
@@ -399,6 +411,17 @@ def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataflow.load_routes(spark, staged, f"{out}/routes", f"{out}/quarantine")
 
 
+def reconcile_route_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, routes that staging and the typed table agree on, and those missing, surplus or changed."""
+    return gold.reconcile_load(_table(spark, data_dir, "route_staging"), _routes(spark, data_dir))
+
+
+def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each typed route row with the period it held; contradicting rows are set aside."""
+    out = new_run_dir(spark, "route_history")
+    return gold.write_history(_routes(spark, data_dir), _routes(spark, data_dir, "route_changes"), out)
+
+
 # Layers ------------------------------------------------------------------------
 
 def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

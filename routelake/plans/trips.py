@@ -7,10 +7,13 @@ and NULL keys form their own groups.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from routelake.functions.spatial import grid_index, parse_point, valid_point
+from routelake.functions.spatial import great_circle_km, grid_index, parse_point, valid_point
 from routelake.functions.temporal import (calendar_year, hour_of_day, iso_week, iso_year,
                                           minute_of_day, parse_trip_time, time_of_day, to_minute,
                                           trip_date, utc_date, week_start)
@@ -242,6 +245,54 @@ def daily_region_counts(trips: DataFrame) -> DataFrame:
             .groupBy("region", trip_date(TS).alias("day")).agg(F.count(F.lit(1)).alias("trips")))
 
 
+def weekday_means(daily: DataFrame, first_day: dt.date, days: int, windows: Sequence[int]) -> DataFrame:
+    """Trips per region and day of a period, beside the region's mean for that weekday over the weeks before it.
+
+    ``daily`` has region, day and trips. There is one column ``over_<n>`` for
+    each window of n weeks. Regions without trips before the period are left
+    out; days without trips count as 0.
+    """
+    start = F.lit(first_day)
+    period = F.sequence(start, F.lit(first_day + dt.timedelta(days=days - 1)))
+    before = daily.where(F.col("day") < start)
+    known = before.select("region").distinct().select("region", F.explode(period).alias("day"), F.lit(True).alias("known"))
+    past = before.select("region", F.explode(F.filter(period, lambda d: F.weekday(d) == F.weekday("day"))).alias("ahead"),
+                         F.col("trips").alias("past"), F.ceil(F.datediff(start, "day") / 7).alias("weeks_ago"))
+    actual = daily.where(F.array_contains(period, F.col("day")))
+    rows = (known.unionByName(past.withColumnRenamed("ahead", "day"), allowMissingColumns=True)
+            .unionByName(actual, allowMissingColumns=True))
+    means = [(F.coalesce(F.sum(F.when(F.col("weeks_ago") <= n, F.col("past"))), F.lit(0)) / n).alias(f"over_{n}") for n in windows]
+    return (rows.groupBy("region", "day")
+            .agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("trips"), *means, F.max("known").alias("known"))
+            .where("known").drop("known"))
+
+
+def forecast_region_trips(trips: DataFrame, first_day: dt.date, days: int = 28,
+                          windows: Sequence[int] = (1, 2, 3, 4, 6, 8, 13, 26)) -> DataFrame:
+    """Forecast of each region's daily trips for ``days`` days from ``first_day``, beside what happened.
+
+    The forecast is the region's mean for the weekday over the last weeks. How
+    many weeks is learned by forecasting the ``days`` days before ``first_day``
+    from those before them and taking the window with the smallest squared
+    error. Trips from ``first_day`` on change no forecast.
+    """
+    daily = cut_lineage(daily_region_counts(trips))
+    earlier = daily.where(F.col("day") < F.lit(first_day))
+    tried = weekday_means(earlier, first_day - dt.timedelta(days=days), days, windows)
+    errors = tried.agg(*[F.sum(F.pow(F.col("trips") - F.col(f"over_{n}"), 2)) for n in windows]).first()
+    best = min(zip(errors, windows))[1] if errors[0] is not None else windows[0]
+    return weekday_means(daily, first_day, days, [best]).withColumnRenamed(f"over_{best}", "predicted")
+
+
+def trip_distances(trips: DataFrame) -> DataFrame:
+    """Trips with two valid points per region and datasource, and their straight-line kilometres."""
+    points = trips.select("region", "datasource", parse_point("origin_coord").alias("origin"),
+                          parse_point("destination_coord").alias("destination"))
+    return (points.where(valid_point("origin") & valid_point("destination")).groupBy("region", "datasource")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum(great_circle_km("origin", "destination")).alias("total_km"))
+            .withColumn("avg_km", F.col("total_km") / F.col("trips")))
+
+
 def _weekly(trips: DataFrame) -> DataFrame:
     return with_time(trips).where(F.col(TS).isNotNull()).withColumn("week_start", week_start(TS))
 

@@ -305,3 +305,25 @@ def test_reruns_add_no_load_folders(spark, scratch):
     dataflow.build_bronze(spark, rows, bronze)
     dataflow.build_bronze(spark, rows, bronze)
     assert len([n for n in os.listdir(bronze) if n.startswith("load_id=")]) == 1
+
+
+def test_history_has_no_gaps_and_sets_contradicting_rows_aside(spark, scratch):
+    from routelake.plans import gold
+
+    def route(key, trips, day):
+        at = dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)
+        return (key, "A", (1.0, 2.0), (3.0, 4.0), "09:03", trips, at, at.date(), "b")
+
+    table = spark.createDataFrame([route("x", 1, 5), route("y", 1, 1)], ROUTES)
+    fixes = spark.createDataFrame([
+        route("x", 1, 5), route("x", None, 2), route("x", 1, 9),  # sent again, dated before the table's row, unchanged later
+        route("x", 7, 7), route("x", 8, 7), route("x", 9, 7),  # contradict each other
+    ], ROUTES)
+    path = os.path.join(scratch, "history")
+    rows = gold.write_history(table, fixes, path).orderBy("id", "version").collect()
+    assert [(r.id, r.version, r.trips, r.valid_from.day, r.valid_to and r.valid_to.day) for r in rows] == [
+        ("x", 1, None, 2, 5), ("x", 2, 1, 5, 9), ("x", 3, 1, 9, None), ("y", 1, 1, 1, None)]
+    aside = spark.read.parquet(os.path.join(path, "rejected=true")).collect()
+    assert sorted(r.trips for r in aside) == [7, 8, 9]
+    nothing = spark.createDataFrame([], ROUTES)
+    assert gold.write_history(nothing, nothing, os.path.join(scratch, "no-history")).count() == 0

@@ -3,6 +3,7 @@
 # The trip rows and texts in these tests are made up for the tests, malformed values included.
 
 import datetime as dt
+import math
 
 import pytest
 
@@ -220,3 +221,32 @@ def test_region_form_equals_iso_weekly_average(spark):
     iso = {r.region: r.avg_trips for r in T.region_weekly_avg(trips, week_key="iso").collect()}
     for region in ("Savmora", "Braino"):
         assert area_plans.weekly_avg_in(trips, region=region).collect()[0].avg_trips == pytest.approx(iso[region])
+
+
+def test_distance_is_the_same_both_ways_and_needs_two_valid_points(spark):
+    ends = [("POINT (0 0)", "POINT (90 0)"), ("POINT (10 50)", "POINT (10 50)"), ("POINT (0 90)", "POINT (33 -90)"),
+            ("POINT (181 0)", "POINT (0 0)"), ("junk", "POINT (0 0)"), (None, None)]
+    there = T.trip_distances(trips_df(spark, [("A", a, b, None, "s") for a, b in ends])).collect()
+    back = T.trip_distances(trips_df(spark, [("A", b, a, None, "s") for a, b in ends])).collect()
+    quarter = 6371.0088 * math.pi / 2  # a quarter of the equator; pole to pole is twice as far
+    assert [(r.region, r.datasource, r.trips) for r in there] == [("A", "s", 3)]
+    assert there[0].total_km == pytest.approx(3 * quarter) and there[0].avg_km == pytest.approx(quarter)
+    assert back[0].total_km == pytest.approx(there[0].total_km)
+
+
+def test_forecast_learns_weekday_means_from_earlier_trips_only(spark):
+    first, day = dt.date(2024, 3, 4), dt.timedelta(days=1)
+    # Region A has a trip for every weekday number; a region without a name has one trip, long before.
+    rows = [("A", "p", "q", f"{first - n * day} 10:00:00", "s") for n in range(1, 85) for _ in range((first - n * day).isoweekday())]
+    rows.append((None, "p", "q", f"{first - 80 * day} 10:00:00", "s"))
+    later = [("A", "p", "q", f"{first + 2 * day} 08:00:00", "s")] * 9 + [("new", "p", "q", f"{first} 08:00:00", "s")]
+
+    def forecast(trips):
+        return {(r.region, r.day): (r.trips, r.predicted) for r in T.forecast_region_trips(trips_df(spark, trips), first, 14).collect()}
+
+    before, after = forecast(rows), forecast(rows + later)
+    assert before.keys() == after.keys() == {(region, first + n * day) for region in ("A", None) for n in range(14)}
+    assert all(own == (0, d.isoweekday()) for (region, d), own in before.items() if region)
+    assert {k: v[1] for k, v in before.items()} == {k: v[1] for k, v in after.items()}
+    assert after["A", first + 2 * day][0] == 9
+    assert T.forecast_region_trips(trips_df(spark, []), first).count() == 0
