@@ -189,6 +189,16 @@ def test_fingerprints_of_edits_match_a_plain_version(spark, docs):
     assert spot_signatures.fingerprint_edits(docs).count() == docs.count()
 
 
+def test_edits_find_the_next_document_among_scattered_ids(spark):
+    import hashlib
+    rng = random.Random(8)
+    ids = sorted({rng.choice([-1, 1]) * rng.getrandbits(rng.choice([4, 12, 28, 45, 62])) for _ in range(300)})
+    docs = spark.createDataFrame([(i, f"text {i:020d}") for i in rng.sample(ids, len(ids))], "doc_id long, text string")
+    got = {r.doc_id: r.edited_sha256 for r in spot_signatures.fingerprint_edits(docs).collect()}
+    assert got == {i: hashlib.sha256((f"text {i:020d}"[:13] + f"text {after:020d}"[:12]).encode()).hexdigest()
+                   for i, after in zip(ids, ids[1:] + ids[:1])}
+
+
 def test_signatures_skip_common_words(spark):
     texts = ["The cat is on a red mat.", "the CAT a red, the mat", "cat red mat", "of the and"]
     df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
