@@ -202,7 +202,7 @@ def test_edits_find_the_next_document_among_scattered_ids(spark):
 def test_signatures_skip_common_words(spark):
     texts = ["The cat is on a red mat.", "the CAT a red, the mat", "cat red mat", "of the and"]
     df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
-    got = {r.n: set(r.s) for r in df.select("n", spot_signatures.signatures(df.t).alias("s")).collect()}
+    got = {r.n: set(r.s) for r in spot_signatures.with_signatures(df, "t", "s").collect()}
     assert len(got[0]) == 2 and got[0] == got[1] == got[2] and not got[0] & got[3]
 
 
