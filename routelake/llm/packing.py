@@ -52,13 +52,14 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # The fast call leaves out the places of tokens in the text.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: list[str]) -> None:
         """Keep the ids of words that follow a single space; encoded together, then cut where a space begins."""
         ids = self.encode(" " + " ".join(words))
-        cuts = np.flatnonzero(self.opens[ids])
-        self.known.update(zip(words, map(bytes, np.split(ids.view(np.uint8), 4 * cuts[1:]))))
+        cuts, raw = (4 * np.flatnonzero(self.opens[ids])).tolist(), ids.tobytes()
+        self.known.update(zip(words, (raw[start:end] for start, end in zip(cuts, [*cuts[1:], len(raw)]))))
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
