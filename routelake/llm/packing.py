@@ -13,6 +13,7 @@ text or token crosses the network and memory is bounded by a block.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import zlib
@@ -75,6 +76,12 @@ class WordTokenizer:
                 for text, words in zip(texts, split)]
 
 
+@functools.lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a Python worker; its known words serve all tasks that the worker runs."""
+    return WordTokenizer(path)
+
+
 def assign(lengths: list[int], sequence_tokens: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece, for documents of the given lengths.
 
@@ -118,7 +125,7 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 2048, line
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, first = WordTokenizer(tokenizer_file), TaskContext.get().partitionId() << 33
+        tokenizer, first = worker_tokenizer(tokenizer_file), TaskContext.get().partitionId() << 33
         ids, texts, held = [], [], 0
 
         def block() -> pa.RecordBatch:
