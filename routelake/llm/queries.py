@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from routelake.llm import language_id, main_text, nearest, packing, quality, sentencepiece, simhash, spot_signatures, toxicity, url_rules
+from routelake.llm import (language_id, main_text, nearest, packing, quality, sentencepiece, simhash, source_divergence,
+                           spot_signatures, token_counts, toxicity, url_rules, vector_codes)
 
 SITE_RULES = (url_rules.site_rule("block", "net", "/"), url_rules.site_rule("allow", "example.net", "/en/"),
               url_rules.site_rule("block", "example.com", "/de/"), url_rules.site_rule("allow", "org", "/fr/"))
@@ -82,3 +83,21 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return main_text.extract_main_text(table(spark, data_dir, "pages"))
+
+
+def compared_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's telling words."""
+    return source_divergence.compare_sources(table(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every vector, its error, the error over all vectors of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(table(spark, data_dir, "embeddings"), keep=["label"])
+    return (vector_codes.with_group_error(coded, "label").drop("label")
+            .withColumn("codebooks_sha256", F.lit(vector_codes.books_digest(books))))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than a context of ``limit`` holds."""
+    counted = token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
