@@ -8,14 +8,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 
+# Times as text with all their digits and, for instants, in UTC: a key depends neither on the session's time zone nor on rounding.
+JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def row_key(cols: Sequence[str | Column]) -> Column:
     """64-hex-digit key from the values of ``cols``.
 
     Built from the JSON of a named struct, so ('a', NULL) and (NULL, 'a') give
-    different keys; it is stable across reruns of the same input.
+    different keys; it is stable across reruns of the same input, in any session time zone.
     """
     parts = [F.col(c) if isinstance(c, str) else c for c in cols]
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
+    return F.sha2(F.to_json(F.struct(*parts), JSON_TIMES), 256)
 
 
 def with_row_id(df: DataFrame, cols: Sequence[str | Column], name: str = "id") -> DataFrame:

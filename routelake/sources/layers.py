@@ -19,12 +19,15 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def write_layer(df: DataFrame, path: str, format: str = "parquet", mode: str = "append",
-                partition_by: Sequence[str] | None = None) -> None:
-    """File sink for any layer."""
-    writer = df.write.format(format).mode(mode)
+                partition_by: Sequence[str] = ()) -> None:
+    """File sink for any layer: ``append`` adds rows, ``overwrite`` replaces the whole layer.
+
+    Rows are rebalanced on the partition columns first, so a busy partition is
+    split over several tasks and a quiet one makes one file.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+        df = df.hint("rebalance", *partition_by)
+    df.write.format(format).mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path)
 
 
 def register_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:

@@ -12,8 +12,8 @@ from routelake.plans import dataflow
 from routelake.plans import trips as T
 from routelake.schemas import LANDING, ROUTES, STAGING
 from routelake.sources.landing import read_landing_csv
-from routelake.sources.layers import (export_json, read_evolving, read_routes, write_clustered,
-                                      write_routes)
+from routelake.sources.layers import (export_json, read_evolving, read_layer, read_routes, write_clustered,
+                                      write_routes, write_layer)
 
 LANDED = dt.datetime(2024, 1, 2, 3, 0, 0)
 
@@ -327,3 +327,29 @@ def test_history_has_no_gaps_and_sets_contradicting_rows_aside(spark, scratch):
     assert sorted(r.trips for r in aside) == [7, 8, 9]
     nothing = spark.createDataFrame([], ROUTES)
     assert gold.write_history(nothing, nothing, os.path.join(scratch, "no-history")).count() == 0
+
+
+def test_layers_are_added_to_or_replaced_as_a_whole(spark, scratch):
+    path = os.path.join(scratch, "layer")
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "n int, part string")
+    write_layer(rows, path, partition_by=["part"])
+    write_layer(rows.where("n = 1"), path, partition_by=["part"])
+    assert sorted(r.n for r in read_layer(spark, path).collect()) == [1, 1, 2, 3]
+    write_layer(rows.where("n = 2"), path, mode="overwrite", partition_by=["part"])
+    assert [tuple(r) for r in read_layer(spark, path, rows.schema).collect()] == [(2, "b")]
+    write_layer(rows, f"{path}-json", format="json")
+    assert spark.read.json(f"{path}-json").count() == 3
+
+
+def test_staged_ids_are_unique_and_the_same_in_any_session_time_zone(spark, scratch):
+    at = dt.datetime(2024, 1, 1, 3)
+    rows = [("A", "POINT (1 2)", "POINT (3 4)", "9:03", 1, "b", at + dt.timedelta(microseconds=n % 3 * 100)) for n in range(6)]
+    staged, found = spark.createDataFrame(rows, STAGING), []
+    try:
+        for zone in ("UTC", "Asia/Kathmandu"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            loaded = dataflow.load_routes(spark, staged, f"{scratch}/{zone}/routes", f"{scratch}/{zone}/quarantine")
+            found.append(sorted(r.id for r in loaded.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1] and len(set(found[0])) == 6

@@ -48,3 +48,16 @@ def test_row_keys_separate_null_positions_and_load_time_stamps(spark):
     assert [r.created_at for r in stamped] == [at]
     assert with_load_time(df).where(F.col("created_at").isNull()).count() == 0
     assert df.select(row_key(["x"]).alias("k")).distinct().count() == 2
+
+
+def test_row_keys_keep_every_digit_of_times_in_any_session_time_zone(spark):
+    df = spark.sql("SELECT timestamp_micros(1700000000000001 + id) AS at, "
+                   "timestamp_ntz '2024-03-31 02:30:00' + make_dt_interval(0, 0, 0, id / 1000000) AS clock FROM range(3)")
+    found = []
+    try:
+        for zone in ("UTC", "Asia/Kathmandu", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found += [df.select(row_key([name]).alias("key")).toPandas()["key"].tolist() for name in ("at", "clock")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[:2] == found[2:4] == found[4:] and all(len(set(keys)) == 3 for keys in found)
