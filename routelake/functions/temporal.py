@@ -49,6 +49,12 @@ def time_of_day(ts: Column | str) -> Column:
     return F.when(t.isNotNull(), F.format_string("%02d:%02d", F.hour(t), F.minute(t)))
 
 
+def clock_seconds(ts: Column | str) -> Column:
+    """Seconds on the clock since the start of 1970, as if no clock were ever changed."""
+    t = as_col(ts)
+    return F.unix_date(F.to_date(t)).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
 def minute_of_day(ts: Column | str) -> Column:
     """Minutes since midnight, 0 to 1439."""
     t = as_col(ts)

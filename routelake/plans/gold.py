@@ -95,6 +95,23 @@ def merge_changes(routes: DataFrame, changes: DataFrame) -> tuple[DataFrame, Dat
     return apply_changes(routes, changes, "id")
 
 
+def preview_changes(routes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Weekly rows and trips per region before and after a merge of ``changes``, where they differ; nothing is written.
+
+    Both versions of the table are counted in one aggregate, so a region or week
+    is folded before the shuffle and no join compares the sides.
+    """
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("region", week_start("load_date").alias("load_week"),
+                           F.lit(1).alias(f"routes_{name}"), F.coalesce("trips", F.lit(0)).alias(f"trips_{name}"))
+
+    merged, _ = merge_changes(routes, changes)
+    counted = [f"{what}_{when}" for what in ("routes", "trips") for when in ("before", "after")]
+    both = side(routes, "before").unionByName(side(merged, "after"), allowMissingColumns=True)
+    return (both.groupBy("region", "load_week").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted])
+            .where("routes_before <> routes_after OR trips_before <> trips_after"))
+
+
 def reconcile_load(staged: DataFrame, routes: DataFrame) -> DataFrame:
     """Staged route counts against the typed table, per batch.
 

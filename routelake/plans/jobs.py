@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from routelake.plans import areas as area_plans
-from routelake.plans import dataflow, gold
+from routelake.plans import cleansing, dataflow, density, gold, levels, overlap
 from routelake.plans import trips as trip_plans
 from routelake.schemas import LANDING_FIELDS, ROUTES
 from routelake.session import new_run_dir
@@ -260,6 +260,21 @@ def similar_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_plans.trip_clusters(load_trips(spark, data_dir))
 
 
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each datasource another one seems to report too, within two minutes and 100 m at both ends."""
+    return overlap.source_overlap(load_trips(spark, data_dir))
+
+
+def region_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each region's weekly trips kept one level, over the 30 whole weeks of the data."""
+    return levels.region_level_shifts(load_trips(spark, data_dir), dt.date(2024, 9, 2), weeks=30)
+
+
+def cleanse_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleansed trip table: typed values, one spelling per label, each trip once; bad rows are set aside."""
+    return cleansing.cleanse_trips(load_trips(spark, data_dir), new_run_dir(spark, "cleanse_trips"))
+
+
 # Spatial questions -------------------------------------------------------------
 
 def trips_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +301,16 @@ def weekly_avg_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers[0].unionByName(answers[1]).unionByName(answers[2])
 
 
+def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip starts and ends per web map tile at zoom levels 0 to 14, for a zoomable demand map."""
+    return density.map_tile_counts(load_trips(spark, data_dir))
+
+
+def departure_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells around which significantly more trips start than elsewhere, to site stations or vehicles."""
+    return density.departure_hot_spots(load_trips(spark, data_dir))
+
+
 def area_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per valid area, 0 for an area with none."""
     return area_plans.area_trip_counts(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
@@ -390,6 +415,11 @@ def upsert_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ROUTES).parquet(f"{out}/routes")
 
 
+def preview_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly figures per region that merging the corrections would change; the table stays as it is."""
+    return gold.preview_changes(_routes(spark, data_dir), _routes(spark, data_dir, "route_changes"))
+
+
 def write_routes_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed route table partitioned by load date and batch; return it as read back."""
     out = new_run_dir(spark, "write_routes_partitioned")
