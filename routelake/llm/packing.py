@@ -15,70 +15,91 @@ from __future__ import annotations
 
 import functools
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from routelake.llm.batches import as_text, pieces
+from routelake.llm.batches import pieces_by_bytes
 
 END_ID = 1
-# Words whose ids a Python worker keeps; when full it starts anew.
-WORDS_KEPT = 600_000
+# Texts tokenised together share the work on their words.
+BATCH_ROWS = 4096
+BATCH_BYTES = 8 << 20
+# What byte-level BPE takes as a word: English endings, letters, digits or other signs with a space before them, white space.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Tokens packed together, at least one document.
 BLOCK_TOKENS = 4_000_000
 
 PIECE = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
+def byte_ranks(path: str) -> dict[bytes, int]:
+    """Bytes of every token of a tokenizers file with its id, which is also its rank among merges."""
+    with open(path, encoding="utf-8") as file:
+        rules = json.load(file)
+    split, model = rules["pre_tokenizer"] or {}, rules["model"]
+    merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
+    ids = [model["vocab"]["".join(pair)] for pair in merges]
+    if (split.get("type"), split.get("use_regex"), split.get("add_prefix_space"), rules["normalizer"]) != ("ByteLevel", True, False, None) \
+            or ids != sorted(ids):
+        raise ValueError(f"{path} isn't a plain byte-level BPE file with ids in the order of its merges")
+    # The file writes printable bytes as themselves and the others, in order, as the characters from 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    signs = {chr(byte): byte for byte in plain} | {chr(256 + n): byte for n, byte in enumerate(sorted({*range(256)} - {*plain}))}
+    special = {token["content"] for token in rules["added_tokens"]}
+    return {bytes(map(signs.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a byte-level BPE file, with the ids of known words kept.
+    """Token ids of whole texts from a byte-level BPE file; each distinct word of a batch is encoded once.
 
     Byte-level BPE never joins a space to what stands before it, so a text's ids
-    are those of its words, each with the space before it.
+    are those of its words, each with the space before it, unless white space meets white space.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids whose text begins with a space
-        self.opens[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
-        self.known: dict[str, bytes] = {}
+        from tiktoken import Encoding
+        ranks = byte_ranks(path)
+        self.encoding = Encoding(os.path.basename(path), pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.opens = np.zeros(max(ranks.values()) + 1, bool)  # ids whose text begins with a space
+        self.opens[[i for token, i in ranks.items() if token[:1] == b" "]] = True
 
     def encode(self, text: str) -> np.ndarray:
-        # The fast call leaves out the places of tokens in the text.
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def learn(self, words: list[str]) -> None:
-        """Keep the ids of words that follow a single space; encoded together, then cut where a space begins."""
-        ids = self.encode(" " + " ".join(words))
-        cuts, raw = (4 * np.flatnonzero(self.opens[ids])).tolist(), ids.tobytes()
-        self.known.update(zip(words, (raw[start:end] for start, end in zip(cuts, [*cuts[1:], len(raw)]))))
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        if len(self.known) > WORDS_KEPT:
-            self.known = {}
-        split = [text.split(" ") for text in texts]
-        new = {word for words in split for word in words[1:] if word and word not in self.known}
-        if new:
-            self.learn(list(new))
-        known = self.known.__getitem__
-        return [self.encode(text).tobytes() if "" in words else
-                self.encode(words[0]).tobytes() + b"".join(map(known, words[1:]))
-                for text, words in zip(texts, split)]
+        return np.array(self.encoding.encode_ordinary(text), "<u4")
+
+    def encode_all(self, texts: pa.StringArray) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text; null has none."""
+        split = pc.split_pattern(texts.fill_null(""), " ")
+        ends = np.cumsum(split.value_lengths().to_numpy())
+        words = split.flatten().dictionary_encode()
+        distinct, places = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
+        starts = ends - split.value_lengths().to_numpy()
+        # Words that follow a space are encoded together and cut where a space begins. One that begins with white
+        # space, or an empty one, may belong together with what stands before: such texts are encoded as a whole.
+        joins = np.array([not word or word[0].isspace() for word in distinct] + [False])
+        whole = np.logical_or.reduceat(joins[places], starts)
+        ids = self.encode("".join(f" {word}" for word, skip in zip(distinct, joins) if not skip))
+        sizes = np.zeros(len(distinct) + 1, np.int64)
+        sizes[np.flatnonzero(~joins[:-1])] = np.diff(np.flatnonzero(self.opens[ids]), append=len(ids))
+        first = places[starts]
+        places[starts] = len(distinct)  # the first word has no space before it
+        each = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
+        joined = each.take(pa.array(places)).flatten().to_numpy().tobytes()
+        cuts = 4 * np.concatenate([[0], np.cumsum(sizes[places])])
+        return [self.encode(texts[n].as_py() or "").tobytes() if apart else self.encode(distinct[word]).tobytes() + joined[start:end]
+                for n, (apart, word, start, end) in enumerate(zip(whole.tolist(), first.tolist(), cuts[starts].tolist(), cuts[ends].tolist()))]
 
 
 @functools.lru_cache(maxsize=1)
 def worker_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a Python worker; its known words serve all tasks that the worker runs."""
+    """The tokenizer of a Python worker, which serves all tasks that the worker runs."""
     return WordTokenizer(path)
 
 
@@ -140,8 +161,8 @@ def pack(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 2048, line
             names = ["doc_id", *(field.split()[0] for field in PIECE.split(", "))]
             return pa.RecordBatch.from_arrays([out[0], *(pa.array(x, pa.int64()) for x in out[1:])], names)
 
-        for part in pieces(batches):
-            encoded = [text + END_ID.to_bytes(4, "little") for text in tokenizer.encode_all(as_text(part["text"]))]
+        for part in pieces_by_bytes(batches, "text", BATCH_ROWS, BATCH_BYTES):
+            encoded = [text + END_ID.to_bytes(4, "little") for text in tokenizer.encode_all(part["text"])]
             ids.append(part["doc_id"])
             texts += encoded
             held += sum(map(len, encoded)) // 4
