@@ -101,12 +101,11 @@ def difference(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def pair_sums(vocabulary: DataFrame, totals: dict[str, dict[str, int]]) -> DataFrame:
     """(lang, source, item, value) for each two sources of a language, ``source`` before ``item``: their difference over all terms.
 
-    ``vocabulary`` has lang, term and counts, an array of (source, number), for each
-    term. Stretches of the ordered vocabulary are compared in tasks of their own
-    and add up, so a large language is spread over many tasks.
+    ``vocabulary`` has lang and counts, an array of (source, number), for each
+    term. Every task orders and compares the terms it holds, and their sums
+    add up, so no term moves and a large language is spread over many tasks.
     """
-    # The hash splits terms of equal counts, however many there are.
-    ordered = vocabulary.repartitionByRange("lang", "counts", F.xxhash64("term")).sortWithinPartitions("lang", "counts").drop("term")
+    ordered = vocabulary.select("lang", "counts").sortWithinPartitions("lang", "counts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = Counter()
