@@ -17,8 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from routelake.llm.batches import as_text, map_rows, pieces
-from routelake.operators.relational import top_n_per_group
+from routelake.llm.batches import as_text, hashed_sample, map_rows, pieces
 
 # Families of language codes. A language that isn't listed is a family of its own.
 FAMILIES = {
@@ -72,9 +71,7 @@ def fit_languages(docs: DataFrame, sample: int = 500) -> LanguageModel:
     Learns from columns doc_id, text and lang, on at most ``sample`` documents of
     each language, those whose hashed doc_id comes first.
     """
-    drawn = F.xxhash64("doc_id")
-    chosen = top_n_per_group(docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang"), ["lang"],
-                             [drawn, F.col("doc_id")], sample).select("doc_id", "lang")
+    chosen = hashed_sample(docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang"), "lang", sample)
     languages = sorted(row["lang"] for row in chosen.select("lang").distinct().collect())
     members = defaultdict(list)
     for language in languages:
@@ -117,12 +114,15 @@ class LanguageModel:
         self.weights = np.array(list(pairs.values()), np.float32).reshape(len(pairs), BUCKETS + 1)
 
     def best(self, names: list[str], margins: dict[tuple[str, str], float]) -> tuple[str, float]:
-        """The name with the highest mean likelihood over its pairs with the others."""
+        """The name with the highest mean likelihood over its pairs with the others.
+
+        A pair that no sampled text with a letter could tell apart is an even chance.
+        """
         if len(names) == 1:
             return names[0], 1.0
         likely = {name: [] for name in names}
         for a, b in itertools.combinations(names, 2):
-            margin = margins[a, b] if (a, b) in margins else -margins[b, a]
+            margin = margins[a, b] if (a, b) in margins else -margins.get((b, a), 0.0)
             first = 1 / (1 + np.exp(-3 * np.clip(margin, -9, 9)))
             likely[a].append(first)
             likely[b].append(1 - first)

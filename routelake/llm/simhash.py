@@ -114,9 +114,11 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2
     here, so repeated and null ids lose no group and keep no second copy.
     """
     path = new_run_dir(docs.sparkSession, "marked-documents")
-    with_fingerprints(docs, shingle_words).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    # The documents' own columns lie in one of their own, so none can clash with what is added.
+    whole = docs.select("doc_id", "text", F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"))
+    with_fingerprints(whole, shingle_words).drop("text").withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     marked = docs.sparkSession.read.parquet(path)
     rows = marked.select("fingerprint", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("row"))
     least = rows.groupBy("fingerprint").agg(F.min("row").alias("row")).join(fingerprint_groups(marked, max_bits), "fingerprint")
     kept = least.groupBy("component").agg(F.min("row").alias("row")).select(F.col("row")["_row"].alias("_row"))
-    return marked.join(kept, "_row", "left_semi").select(*docs.columns)
+    return marked.join(kept, "_row", "left_semi").select("document.*")

@@ -18,9 +18,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from routelake.llm.batches import as_text, pieces
+from routelake.llm.batches import as_text, hashed_sample, pieces
 from routelake.llm.language_id import SPACED
-from routelake.operators.relational import top_n_per_group
 from routelake.session import new_run_dir
 
 
@@ -123,12 +122,13 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000) -> Da
     are left out. ``severity`` is the expected grade, ``grade`` the highest that is
     likelier reached than not, and ``toxic`` whether that is above 0. The model
     learns from at most ``sample`` documents of each grade, those whose hashed
-    doc_id comes first. Null and empty texts have no telling word and get the
+    doc_id comes first, and weighs the 2000 most telling words and word pairs of those that
+    occur in 3 of them and in one of 2000. Null and empty texts have no telling word and get the
     severity that goes with none; repeated rows get equal results; without
     any toxic label all is clean; an empty table gives no rows.
     """
     graded = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").alias("grade"))
-    chosen = top_n_per_group(graded, ["grade"], [F.xxhash64("doc_id"), F.col("doc_id")], sample).drop("rank")
+    chosen = hashed_sample(graded, "grade", sample)
     model = fit_severity(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

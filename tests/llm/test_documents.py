@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -88,6 +89,36 @@ def test_one_document_of_each_group_stays(spark, docs):
     assert kept.count() == len({(f if c is None else c) for f, c in groups.items()})
 
 
+def test_fingerprints_match_a_plain_version(spark, docs):
+    import xxhash
+    for r in simhash.near_duplicates(docs, 3, 2).join(docs.dropDuplicates(["doc_id"]), "doc_id").collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in r.text or ""))
+        runs = [words[n:n + 3] for n in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(" ".join(run).encode(), 42) for run in runs]
+        assert r.fingerprint % 2**64 == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def test_kept_documents_keep_columns_of_any_name(spark, docs):
+    named = docs.withColumnRenamed("source", "fingerprint").withColumnRenamed("score", "_row").withColumn("document", docs.lang)
+    assert simhash.one_of_each_group(named).columns == named.columns
+    assert simhash.one_of_each_group(named).count() == simhash.one_of_each_group(docs).count()
+
+
+def test_languages_without_a_letter_to_learn_from(spark):
+    rows = [(n, ("12 34", "?!", "rain and sun")[n % 3], ("de", "en", "fr")[n % 3]) for n in range(30)] + [(99, "sun", None)]
+    got = language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.lang_pred for r in got if r.doc_id % 3 < 2} == {"und", *{r.lang_pred for r in got if r.doc_id == 99}}
+
+
+def test_samples_are_the_first_by_hash_whatever_their_number(spark):
+    from pyspark.sql import functions as F
+    from routelake.llm.batches import hashed_sample
+    rows = spark.range(60000).select(F.col("id").alias("doc_id"), (F.col("id") % 100 == 0).alias("rare"))
+    got = {(r.rare, r.doc_id) for r in hashed_sample(rows, "rare", 700).collect()}
+    every = [(r.rare, r.h, r.doc_id) for r in rows.withColumn("h", F.xxhash64("doc_id")).collect()]
+    assert got == {(rare, i) for kind in (True, False) for rare, _, i in sorted(r for r in every if r[0] == kind)[:700]}
+
+
 def test_language_is_learned_from_some_and_told_for_all(spark, docs):
     got = language_id.identify_languages(docs, "doc_id % 4 <> 2").collect()
     assert len(got) == docs.count()
@@ -151,6 +182,18 @@ def test_packing_keeps_every_id_once_without_padding(spark, docs):
     assert set(pieces) == {i for i in texts if i is not None and i != 5}
 
 
+@needs_tokenizers
+def test_byte_level_ids_equal_the_library_on_odd_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    library, own, rng = Tokenizer.from_file(BPE_FILE), packing.WordTokenizer(BPE_FILE), random.Random(5)
+    library.encode_special_tokens = True
+    signs = [*"abcdeXY 0129  .,;\n\t\r\u00a0é你好世界'<|", "<|endoftext|>", "hello world ", "the ", "don't ", " \n ", " "]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(5000)] + [None, "", " ", "x" * 9000]
+    found = [ids for start in range(0, len(texts), 700) for ids in own.encode_all(pa.array(texts[start: start + 700]))]
+    assert found == [np.array(library.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+
+
 @needs_tokenizers
 def test_piece_ids_equal_the_library_and_decode_to_the_text(spark, docs):
     from sentencepiece import SentencePieceProcessor
@@ -249,6 +292,26 @@ def test_main_text(spark):
     assert got == {0: "A & B one two three four five", 1: "first page has this", 2: "second page has that", 3: "", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("host_pages", [2000, 3])
+def test_shared_passages_go_whatever_the_size_of_their_host(spark, host_pages):
+    rng = random.Random(9)
+    passages = [[rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(rng.randint(6, 12))] for _ in range(6)]
+    streams = {}
+    for n in range(60):
+        own = [f"w{rng.randrange(40)}" for _ in range(rng.randint(0, 20))]
+        streams[n] = "h" if n % 5 else f"h{n}", [*own, *rng.choice(passages), *own[:5], *rng.choice(passages)]
+    streams[60], streams[61] = streams[1], ("h", ["short"])
+    wanted = {}
+    for n, (host, tokens) in streams.items():
+        others = {tuple(t[i:i + 8]) for h, t in streams.values() if h == host and t != tokens for i in range(len(t) - 7)}
+        dropped = {i + j for i in range(len(tokens) - 7) if tuple(tokens[i:i + 8]) in others for j in range(8)}
+        wanted[n] = " ".join(token for i, token in enumerate(tokens) if i not in dropped)
+    pages = spark.createDataFrame([(n, f"http://{host}/", f"<p>{' '.join(tokens)}") for n, (host, tokens) in streams.items()],
+                                  "page_id long, url string, html string").repartition(4)
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages, host_pages=host_pages).collect()}
+    assert got == wanted and any(len(text) < len(" ".join(streams[n][1])) for n, text in got.items())
+
+
 def test_empty_tables(spark, docs, labels):
     none = docs.limit(0)
     results = [simhash.near_duplicates(none), simhash.one_of_each_group(none), language_id.identify_languages(none),
