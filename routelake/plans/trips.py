@@ -25,8 +25,9 @@ from routelake.operators.quality import (TRIP_RULE_NAMES, failed_rules, require_
 from routelake.operators.relational import (count_distinct_tuples, preview,
                                             rank_all, top_k_by_count, top_n_per_group, top_with_ties)
 from routelake.operators.sketches import frequent_items
-from routelake.schemas import LANDING_FIELDS
+from routelake.schemas import LANDING_FIELDS, TRIP_FIELDS
 from routelake.session import cut_lineage
+from routelake.sources.landing import first_deliveries
 
 TS = "_ts"
 
@@ -551,29 +552,24 @@ def trip_time_keys(landing: DataFrame) -> DataFrame:
 def landing_file_report(landing: DataFrame) -> DataFrame:
     """Audit of every delivered file: deliveries, arrival range, and first-delivery line checks.
 
-    Identical lines are folded first (map-side), then per delivery, then per
-    file, so no stage sees more than one row per distinct line.
+    Lines are summed up per delivery before the shuffle. Only to count the
+    distinct ones do lines move: those of first deliveries, as two hashes each.
     """
-    lines = (landing.groupBy(*LANDING_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
-             .withColumn("_ts", parse_trip_time("datetime"))
-             .withColumn("_bad_point", parse_point("origin_coord").isNull()
-                         | parse_point("destination_coord").isNull()))
-    bad_point = F.col("_bad_point")
-    deliveries = (lines.groupBy("source_file", "landed_at").agg(
-        F.sum("_copies").alias("lines"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.sum(F.when(F.col("_ts").isNull(), F.col("_copies")).otherwise(0)).alias("bad_time_lines"),
-        F.sum(F.when(bad_point, F.col("_copies")).otherwise(0)).alias("bad_point_lines"),
+    bad_time = F.col("_ts").isNull()
+    bad_point = parse_point("origin_coord").isNull() | parse_point("destination_coord").isNull()
+    deliveries = (landing.withColumn("_ts", parse_trip_time("datetime")).groupBy("source_file", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(bad_time).alias("bad_time_lines"), F.count_if(bad_point).alias("bad_point_lines"),
         F.min("_ts").alias("first_trip"), F.max("_ts").alias("last_trip")))
-    first = F.min(F.struct("landed_at", "lines", "_distinct", "bad_time_lines", "bad_point_lines",
-                           "first_trip", "last_trip")).alias("_first")
+    first = F.min(F.struct("landed_at", "lines", "bad_time_lines", "bad_point_lines", "first_trip", "last_trip")).alias("_first")
     files = deliveries.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"), first)
-    return files.select(
-        "source_file", "deliveries", "first_landed_at", "last_landed_at",
-        F.col("_first.lines").alias("lines"),
-        (F.col("_first.lines") - F.col("_first._distinct")).alias("repeated_lines"),
-        F.col("_first.bad_time_lines").cast("bigint").alias("bad_time_lines"),
-        F.col("_first.bad_point_lines").cast("bigint").alias("bad_point_lines"),
-        F.col("_first.first_trip").alias("first_trip"), F.col("_first.last_trip").alias("last_trip"))
+    # Hashes pass over NULLs, so which fields are NULL is hashed too.
+    line = [*TRIP_FIELDS, *[F.col(name).isNull() for name in TRIP_FIELDS]]
+    distinct = (first_deliveries(landing)
+                .select("source_file", F.xxhash64(*line).alias("_a"), F.xxhash64(F.lit("line"), *line).alias("_b")).distinct()
+                .groupBy("source_file").agg(F.count(F.lit(1)).alias("_distinct")))
+    return files.join(distinct, "source_file").select(
+        "source_file", "deliveries", "first_landed_at", "last_landed_at", "_first.lines",
+        (F.col("_first.lines") - F.col("_distinct")).alias("repeated_lines"),
+        "_first.bad_time_lines", "_first.bad_point_lines", "_first.first_trip", "_first.last_trip")
