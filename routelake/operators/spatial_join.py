@@ -141,7 +141,14 @@ def within_box(df: DataFrame, point_col: str, xmin: float, ymin: float, xmax: fl
 
 
 def within_polygon(df: DataFrame, point_col: str, wkt: str) -> DataFrame:
-    """Rows whose point lies strictly inside a literal one-ring polygon; an invalid ring keeps nothing."""
-    ring = parse_ring(F.lit(wkt))
-    inside = F.when(ring.isNotNull() & F.col(point_col).isNotNull(), point_in_ring(F.col(point_col), ring))
-    return df.where(F.coalesce(inside, F.lit(False)))
+    """Rows whose point lies strictly inside a literal one-ring polygon; an invalid ring keeps nothing.
+
+    The ring is parsed once, ahead of the plan, and the point is a generated column
+    while it is tested: both would else be parsed again for every edge of every row.
+    """
+    found = df.sparkSession.range(1).select(parse_ring(F.lit(wkt)).alias("ring")).first()["ring"]
+    if found is None:
+        return df.where(F.lit(False))
+    ring = F.array(*[F.struct(F.lit(vertex["x"]).alias("x"), F.lit(vertex["y"]).alias("y")) for vertex in found])
+    held = df.select("*", F.explode(F.array(F.col(point_col))).alias("_point"))
+    return held.where(F.col("_point").isNotNull() & point_in_ring("_point", ring)).drop("_point")
