@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from routelake.plans import areas as area_plans
-from routelake.plans import cleansing, dataflow, density, gold, levels, overlap
+from routelake.plans import cleansing, dataflow, density, gold, levels, network, overlap
 from routelake.plans import trips as trip_plans
 from routelake.schemas import LANDING_FIELDS, ROUTES
 from routelake.session import new_run_dir
@@ -311,6 +311,16 @@ def departure_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.departure_hot_spots(load_trips(spark, data_dir))
 
 
+def central_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells ranked by how strongly the whole network of trips leads to them, to find hubs that counts miss."""
+    return network.central_places(load_trips(spark, data_dir))
+
+
+def predict_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the last four weeks of the data with their destination as guessed when they started, beside the real one."""
+    return network.predict_destinations(load_trips(spark, data_dir), dt.date(2025, 3, 5))
+
+
 def area_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per valid area, 0 for an area with none."""
     return area_plans.area_trip_counts(load_trips(spark, data_dir), _table(spark, data_dir, "areas"))
