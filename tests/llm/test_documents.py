@@ -229,7 +229,10 @@ def test_fingerprints_of_edits_match_a_plain_version(spark, docs):
         assert got[doc_id].n_chars == len(text)
         assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert 0 <= got[doc_id].near_edited <= 1 and (text != edited or got[doc_id].near_edited == 1)
-    assert spot_signatures.fingerprint_edits(docs).count() == docs.count()
+    every = spot_signatures.fingerprint_edits(docs)
+    assert every.count() == docs.count()
+    groups = {(r.doc_id, r.group_id) for r in spot_signatures.similar_groups(docs).collect()}
+    assert {(r.doc_id, r.group_id) for r in every.collect()} == groups
 
 
 def test_edits_find_the_next_document_among_scattered_ids(spark):
@@ -249,6 +252,33 @@ def test_signatures_skip_common_words(spark):
     assert len(got[0]) == 2 and got[0] == got[1] == got[2] and not got[0] & got[3]
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8, 1.0])
+def test_groups_of_similar_prose_match_all_pairs(spark, least):
+    rng = random.Random(12)
+    rows = [*ODD]
+    for size in (2, 3, 5, 9, 20, 60):
+        for _ in range(4):
+            first = [f"{rng.choice(['the', 'of', 'der', 'x'])} {words(rng, 2, ('a', 'e'))}" for _ in range(size)]
+            for _ in range(10):
+                own = list(first)
+                for _ in range(rng.randint(0, max(1, size // 6))):
+                    own[rng.randrange(len(own))] = f"the {words(rng, 2, ('a', 'e'))}"
+                rows.append((len(rows) + 100, " ".join(own[:rng.randint(max(1, size * 3 // 4), size)])))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = [(r.doc_id, frozenset(r.own)) for r in spot_signatures.with_signatures(df.fillna("", "text"), "text", "own").collect()]
+    group = {own: own for _, own in sets}
+    for a, b in itertools.combinations(list(group), 2):
+        if group[a] != group[b] and len(a & b) >= least * len(a | b) - 1e-9:
+            old, new = group[b], group[a]
+            group = {own: new if g == old else g for own, g in group.items()}
+    smallest = {}
+    for doc_id, own in sets:
+        if doc_id is not None:
+            smallest[group[own]] = min(doc_id, smallest.get(group[own], doc_id))
+    got = {(r.doc_id, r.group_id) for r in spot_signatures.similar_groups(df, least).collect()}
+    assert got == {(doc_id, smallest.get(group[own])) for doc_id, own in sets}
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(400, 8)).astype(np.float32)
