@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from routelake.llm import (language_id, main_text, nearest, packing, quality, sentencepiece, simhash, spot_signatures,
                            toxicity, url_rules)
@@ -279,6 +280,14 @@ def test_groups_of_similar_prose_match_all_pairs(spark, least):
     assert got == {(doc_id, smallest.get(group[own])) for doc_id, own in sets}
 
 
+def test_the_sample_of_vectors_is_drawn_from_few_rows_of_many_partitions(spark):
+    vectors, order = spark.range(0, 20_000, 1, 50).withColumnRenamed("id", "vec_id"), [F.xxhash64("vec_id"), "vec_id"]
+    few = nearest.with_small_hashes(vectors, 400)
+    assert 400 <= few.count() < 1200
+    assert few.orderBy(*order).limit(400).collect() == vectors.orderBy(*order).limit(400).collect()
+    assert nearest.with_small_hashes(vectors.withColumn("vec_id", F.lit(1)), 400).count() == 20_000
+
+
 def test_nearest_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(400, 8)).astype(np.float32)
