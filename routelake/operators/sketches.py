@@ -1,7 +1,7 @@
 """Frequent items with a mergeable Misra-Gries summary.
 
-Each input partition is summarised by pandas into at most ``k`` counters
-(Arrow batches in, one small frame out); the summaries are summed by a
+Each input partition is summarised by Arrow into at most ``k`` counters
+(many batches in, one small table out); the summaries are summed by a
 shuffle over at most ``k`` rows per partition. With ``k + 1 > 1 / error`` an
 item's summed counter undercounts its true frequency f by less than
 ``error * N`` and never overcounts, so keeping counters of at least
@@ -15,35 +15,52 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F, types as T
 
 # Ship this module's code with the task, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Rows that are counted together before the counters are cut to k again.
+FOLD_ROWS = 200_000
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
+
+def _counted(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """One row for each item, its counts added up."""
+    return (rows.group_by(list(keys), use_threads=False).aggregate([("_count", "sum")])
+            .rename_columns({"_count_sum": "_count"}).select([*keys, "_count"]))
+
+
+def _reduce(counts: pa.Table, k: int) -> pa.Table:
     """Misra-Gries step: keep counters above the (k+1)-th largest, less that value."""
     if len(counts) <= k:
         return counts
-    floor = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > floor] - floor
-    return kept
+    sizes = counts["_count"].to_numpy()
+    floor = int(np.partition(sizes, len(sizes) - k - 1)[len(sizes) - k - 1])
+    kept = counts.filter(pa.array(sizes > floor))
+    return kept.set_column(len(kept.column_names) - 1, "_count", pc.subtract(kept["_count"], floor))
 
 
 def _summarize(keys: Sequence[str], k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            local = pdf.groupby(list(keys), dropna=False, sort=False).size()
-            counts = local if counts is None else counts.add(local, fill_value=0)
-            counts = _reduce(counts, k)
-        if counts is not None and len(counts):
-            out = counts.astype("int64").rename("_count").reset_index()
-            yield out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting, rows = [], [], 0
+
+        def fold() -> None:
+            counts[:] = [_reduce(_counted(pa.concat_tables([*counts, *waiting]), keys), k)]
+            waiting.clear()
+
+        for batch in batches:
+            waiting.append(pa.Table.from_batches([batch]).append_column("_count", pa.array(np.ones(len(batch), np.int64))))
+            rows += len(batch)
+            if rows >= FOLD_ROWS:
+                fold()
+                rows = 0
+        if waiting:
+            fold()
+        yield from (batch for table in counts for batch in table.to_batches())
     return run
 
 
@@ -60,7 +77,7 @@ def frequent_items(df: DataFrame, keys: Sequence[str], support: float, error: fl
     k = math.floor(1 / error)  # k + 1 > 1 / error
     key_fields = [df.schema[c] for c in keys]
     schema = T.StructType(key_fields + [T.StructField("_count", T.LongType())])
-    summaries = df.select(*keys).mapInPandas(_summarize(keys, k), schema)
+    summaries = df.select(*keys).mapInArrow(_summarize(keys, k), schema)
     merged = summaries.groupBy(*keys).agg(F.sum("_count").alias(count_name))
     if total is None:
         total = df.agg(F.count(F.lit(1))).scalar()

@@ -34,6 +34,12 @@ def test_frequent_items_bounds_with_a_hot_key(spark):
         assert exact[k] - error * n <= est <= exact[k]
 
 
+def test_frequent_items_lose_little_over_many_batches(spark):
+    # Thirty batches of one partition, each with more rare items than there are counters.
+    df = spark.range(0, 300_000, 1, 1).selectExpr("if(id % 10 = 0, 'hot', string(id)) AS o")
+    assert [(r.o, r.c >= 29_998) for r in frequent_items(df, ["o"], 0.05, 0.001, "c").collect()] == [("hot", True)]
+
+
 def _trips(spark, rows):
     landed = dt.datetime(2024, 1, 2)
     return spark.createDataFrame([r + ("f", landed) for r in rows], LANDING)
