@@ -24,9 +24,6 @@ from pyspark.sql import DataFrame, functions as F, types as T
 # Ship this module's code with the task, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows that are counted together before the counters are cut to k again.
-FOLD_ROWS = 200_000
-
 
 def _counted(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
     """One row for each item, its counts added up."""
@@ -44,7 +41,7 @@ def _reduce(counts: pa.Table, k: int) -> pa.Table:
     return kept.set_column(len(kept.column_names) - 1, "_count", pc.subtract(kept["_count"], floor))
 
 
-def _summarize(keys: Sequence[str], k: int):
+def _summarize(keys: Sequence[str], k: int, fold_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, waiting, rows = [], [], 0
 
@@ -55,7 +52,7 @@ def _summarize(keys: Sequence[str], k: int):
         for batch in batches:
             waiting.append(pa.Table.from_batches([batch]).append_column("_count", pa.array(np.ones(len(batch), np.int64))))
             rows += len(batch)
-            if rows >= FOLD_ROWS:
+            if rows >= fold_rows:
                 fold()
                 rows = 0
         if waiting:
@@ -65,19 +62,20 @@ def _summarize(keys: Sequence[str], k: int):
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], support: float, error: float,
-                   count_name: str = "count", total=None) -> DataFrame:
+                   count_name: str = "count", total=None, fold_rows: int = 200_000) -> DataFrame:
     """Items (distinct ``keys`` tuples) carrying at least ``support`` of all rows, approximately counted.
 
     The estimate lies in [f - error * N, f]. Rows whose keys hold NULL are
     counted as their own items. ``total`` (a Column) replaces N, the row count
-    of ``df``, when shares are of a larger population.
+    of ``df``, when shares are of a larger population. Counters are cut to their
+    number after every ``fold_rows`` rows or more: fewer cuts lose less of each count.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
     k = math.floor(1 / error)  # k + 1 > 1 / error
     key_fields = [df.schema[c] for c in keys]
     schema = T.StructType(key_fields + [T.StructField("_count", T.LongType())])
-    summaries = df.select(*keys).mapInArrow(_summarize(keys, k), schema)
+    summaries = df.select(*keys).mapInArrow(_summarize(keys, k, fold_rows), schema)
     merged = summaries.groupBy(*keys).agg(F.sum("_count").alias(count_name))
     if total is None:
         total = df.agg(F.count(F.lit(1))).scalar()
