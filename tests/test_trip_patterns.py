@@ -47,6 +47,11 @@ def test_overlap_needs_both_ends_and_the_time_to_be_near(spark):
     assert got == {("x", "y", 2, 2), ("y", "x", 2, 1), ("y", "z", 2, 2), ("z", "y", 3, 2)}
 
 
+def test_overlap_parses_each_trip_once(spark):
+    found = source_overlap(trips(spark, [("A", point(1, 2), point(5, 5), "2024-01-01 12:00:00", "x")]))
+    assert "regexp_extract" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def cost(levels, starts, penalty):
     return sum(penalty + levels[a:b].var() * (b - a) for a, b in itertools.pairwise([*starts, len(levels)]))
 
