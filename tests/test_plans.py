@@ -58,3 +58,12 @@ def test_point_parse_is_not_repeated_by_pushed_filters(spark):
     plan = executed_plan(jobs.weekly_counts_in_bbox(spark, DATA))
     trip_side = [line for line in plan.split("\n") if "origin_coord" in line and "regexp_extract" in line]
     assert trip_side and max(line.count("regexp_extract") for line in trip_side) <= 3
+
+
+def test_cluster_features_parse_each_point_once(spark, monkeypatch):
+    from routelake.plans import trips
+    kept, cut = [], trips.cut_lineage
+    monkeypatch.setattr(trips, "cut_lineage", lambda df: cut(kept.append(df) or df))
+    jobs.similar_trip_clusters(spark, DATA)
+    plan = kept[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert 2 <= plan.count("regexp_extract") <= 6
