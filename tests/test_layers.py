@@ -244,6 +244,13 @@ def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
     assert spark.read.parquet(out).count() == 2
 
 
+def test_files_of_the_route_table_do_not_grow_with_the_deliveries(spark, scratch):
+    feed = landing(spark, [line("A", f"f{n}") for n in range(40)])
+    routes = dataflow.run_daily_load(spark, feed, f"{scratch}/run")
+    assert {r.batch_id for r in routes.collect()} == {f"f{n}" for n in range(40)}
+    assert len(spark.read.parquet(f"{scratch}/run/gold/routes").inputFiles()) < 10
+
+
 def test_spelling_variants_are_two_route_counts_but_one_regrouped_route(spark, scratch):
     from routelake.plans import gold
     root = os.path.join(scratch, "run")
