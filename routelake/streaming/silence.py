@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routelake.functions.text import normalize_label
 from routelake.session import path_exists
-from routelake.streaming.live import _batch_dir, _committed, _new_first_deliveries, read_ingested
+from routelake.streaming.live import (_batch_dir, _committed, first_deliveries_and_log, gathered, is_small, read_ingested,
+                                      write_together)
 
 FEED = ["region", "datasource"]
 FEEDS = "region string, datasource string, last timestamp, reported boolean, clock timestamp"
@@ -31,27 +32,29 @@ def watch_silences(spark: SparkSession, feed: DataFrame, out_root: str, checkpoi
     every delivery moves the clock. Trips without region or datasource belong to no feed.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        alerts, state = (_batch_dir(f"{out_root}/{name}", batch_id) for name in ("alerts", "feeds"))
-        if _committed(spark, alerts):
+        alerts, state, log = outputs = [_batch_dir(f"{out_root}/{name}", batch_id) for name in ("alerts", "feeds", "_files")]
+        if all(_committed(spark, path) for path in outputs):
             return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        small = is_small(batch)
+        batch = gathered(batch) if small else batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            trips = _new_first_deliveries(spark, batch, f"{out_root}/_files", batch_id)
+            trips, files = first_deliveries_and_log(spark, batch, f"{out_root}/_files", batch_id, small)
             before = (spark.read.schema(FEEDS).parquet(_batch_dir(f"{out_root}/feeds", batch_id - 1)) if batch_id
                       else spark.createDataFrame([], FEEDS))
-            clock = batch.select(F.col("landed_at").alias("clock")).unionByName(before.select("clock")).agg(F.max("clock")).first()[0]
+            ticks = batch.select(F.col("landed_at").alias("clock")).unionByName(before.select("clock"))
+            clock = gathered(ticks, small).agg(F.max("clock")).first()[0]
             landed = (trips.select(*[normalize_label(name).alias(name) for name in FEED], F.col("landed_at").alias("last"))
                       .dropna(subset=FEED).distinct().withColumn("reported", F.lit(False)))
-            known = landed.unionByName(before.drop("clock"))
+            known = gathered(landed.unionByName(before.drop("clock")), small)
             since = F.lag("last").over(Window.partitionBy(*FEED).orderBy("last"))
             resumed = (known.withColumn("silent_since", since).where(F.col("last") > F.col("silent_since") + after)
                        .select(*FEED, "silent_since", F.col("last").alias("resumed_at")))
             latest = known.groupBy(*FEED).agg(F.max(F.struct("last", "reported")).alias("latest")).select(*FEED, "latest.*")
             silent = F.lit(clock) > F.col("last") + after
-            latest.withColumns({"reported": silent, "clock": F.lit(clock)}).write.mode("overwrite").parquet(state)
             raised = (latest.where(silent & ~F.col("reported"))
                       .select(*FEED, F.col("last").alias("silent_since"), F.lit(None).cast("timestamp").alias("resumed_at")))
-            resumed.unionByName(raised).write.mode("overwrite").parquet(alerts)
+            write_together({log: files, state: latest.withColumns({"reported": silent, "clock": F.lit(clock)}),
+                            alerts: resumed.unionByName(raised)})
         finally:
             batch.unpersist()
 
